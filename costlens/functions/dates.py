@@ -28,7 +28,7 @@ def month_start(usage_date: Column) -> Column:
 def _one_layout(text: Column, layout) -> Column:
     pattern, fmt, prefix = layout
     body = F.substring(text, 1, prefix) if prefix else text
-    return F.when(text.rlike(pattern), F.try_to_date(body, F.lit(fmt)))
+    return F.when(text.rlike(pattern), F.try_to_date(body, fmt))
 
 
 def parse_date_text(text: Column, layouts=(ISO_DAY, DAY_FIRST)) -> Column:

@@ -22,7 +22,11 @@ from costlens.operators import recommend as rec
 from costlens.operators import trends as tr
 from costlens.operators.canonical import categorize_services, normalize_cost_lines, read_canonical, write_canonical
 from costlens.operators.reshape import long_to_wide
+from costlens.plans import ingest, reports
 from costlens.session import fresh_dir, read_table
+from costlens.sources import landing, layouts, legacy, store
+from costlens.streaming.landing import landing_results, start_landing_import
+from costlens.streaming.monthly_totals import read_monthly_totals, start_monthly_totals
 
 ACCOUNT = ["account_scope"]
 
@@ -315,3 +319,116 @@ def classify_questions(spark, tables_dir) -> DataFrame:
 
 def answer_questions(spark, tables_dir) -> DataFrame:
     return qs.answer_questions(read_table(spark, tables_dir, "cost_questions"), canonical_costs(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- landed exports
+
+def landed_files(spark, tables_dir) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_files")
+
+
+def _landed_records(spark, tables_dir):
+    landed = landed_files(spark, tables_dir)
+    return landed, landing.read_billing_csv(landed)
+
+
+def file_fingerprints(spark, tables_dir) -> DataFrame:
+    return landing.file_fingerprints(landed_files(spark, tables_dir))
+
+
+def new_files(spark, tables_dir) -> DataFrame:
+    return landing.new_files(landed_files(spark, tables_dir), read_table(spark, tables_dir, "import_manifest"))
+
+
+def read_billing_csv(spark, tables_dir) -> DataFrame:
+    return landing.read_billing_csv(landed_files(spark, tables_dir))
+
+
+def detect_providers(spark, tables_dir) -> DataFrame:
+    return layouts.detect_providers(*_landed_records(spark, tables_dir))
+
+
+def detect_column_roles(spark, tables_dir) -> DataFrame:
+    return layouts.detect_column_roles(_landed_records(spark, tables_dir)[1])
+
+
+def infer_date_column(spark, tables_dir) -> DataFrame:
+    return layouts.infer_date_column(_landed_records(spark, tables_dir)[1])
+
+
+def convert_usage_units(spark, tables_dir) -> DataFrame:
+    return layouts.convert_usage_units(*_landed_records(spark, tables_dir))
+
+
+def normalize_oci(spark, tables_dir) -> DataFrame:
+    return layouts.normalize_oci(*_landed_records(spark, tables_dir))
+
+
+def normalize_aws(spark, tables_dir) -> DataFrame:
+    return layouts.normalize_aws(*_landed_records(spark, tables_dir))
+
+
+def normalize_generic(spark, tables_dir) -> DataFrame:
+    return layouts.normalize_generic(*_landed_records(spark, tables_dir))
+
+
+def wide_to_long(spark, tables_dir) -> DataFrame:
+    return layouts.wide_to_long(*_landed_records(spark, tables_dir))
+
+
+def _seeded_store(spark, tables_dir) -> str:
+    """A new store below the shared folder, seeded with the imports made before."""
+    path = fresh_dir(spark, "store")
+    store.seed_manifest(read_table(spark, tables_dir, "import_manifest"), path)
+    return path
+
+
+def import_files(spark, tables_dir) -> DataFrame:
+    """Import every landed export into a new store seeded with the import manifest."""
+    path = _seeded_store(spark, tables_dir)
+    return ingest.import_files(spark, landed_files(spark, tables_dir), path)
+
+
+def import_landing_stream(spark, tables_dir) -> DataFrame:
+    """Run the landing import as a stream until the landed files are processed; return every landing's status."""
+    path = _seeded_store(spark, tables_dir)
+    landed = landed_files(spark, tables_dir)
+    query = start_landing_import(spark, f"{tables_dir.rstrip('/')}/landed_files.parquet", landed.schema, path,
+                                 f"{path}/_stream_checkpoint")
+    query.awaitTermination()
+    return landing_results(spark, path)
+
+
+def list_imports(spark, tables_dir, provider: str | None = None) -> DataFrame:
+    return store.list_imports(read_table(spark, tables_dir, "import_manifest"), provider)
+
+
+def read_costs(spark, tables_dir, import_id: int | None = None) -> DataFrame:
+    """Import the landed exports into a new store, then read the stored rows back with their file names."""
+    path = _seeded_store(spark, tables_dir)
+    ingest.import_batch(spark, landed_files(spark, tables_dir), path)
+    return store.read_costs(spark, path, import_id)
+
+
+def read_legacy_costs(spark, tables_dir) -> DataFrame:
+    return legacy.read_legacy_costs(read_table(spark, tables_dir, "legacy_costs"))
+
+
+# ----------------------------------------------------------------- streams and pages
+
+def monthly_totals_stream(spark, tables_dir) -> DataFrame:
+    """Run the monthly-totals stream over the billing lines until caught up; return the published totals."""
+    out = fresh_dir(spark, "monthly-totals")
+    lines = cost_lines(spark, tables_dir)
+    query = start_monthly_totals(spark, f"{tables_dir.rstrip('/')}/cost_lines.parquet", lines.schema,
+                                 f"{out}/result", f"{out}/_checkpoint")
+    query.awaitTermination()
+    return read_monthly_totals(spark, f"{out}/result")
+
+
+def multicloud_report(spark, tables_dir, provider: str | None = None, period_key: str = "3m") -> DataFrame:
+    return reports.multicloud_report(canonical_costs(spark, tables_dir), provider, period_key)
+
+
+def dataset_report(spark, tables_dir, source_file: str | None = None) -> DataFrame:
+    return reports.dataset_report(canonical_costs(spark, tables_dir), source_file)
