@@ -31,6 +31,11 @@ from costlens.streaming.monthly_totals import read_monthly_totals, start_monthly
 ACCOUNT = ["account_scope"]
 
 
+def _table_glob(tables_dir: str, name: str) -> str:
+    """A stream source path for one table: a pattern matching ``<name>.parquet``, file or folder."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def cost_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "cost_lines")
 
@@ -393,7 +398,7 @@ def import_landing_stream(spark, tables_dir) -> DataFrame:
     """Run the landing import as a stream until the landed files are processed; return every landing's status."""
     path = _seeded_store(spark, tables_dir)
     landed = landed_files(spark, tables_dir)
-    query = start_landing_import(spark, f"{tables_dir.rstrip('/')}/landed_files.parquet", landed.schema, path,
+    query = start_landing_import(spark, _table_glob(tables_dir, "landed_files"), landed.schema, path,
                                  f"{path}/_stream_checkpoint")
     query.awaitTermination()
     return landing_results(spark, path)
@@ -420,7 +425,7 @@ def monthly_totals_stream(spark, tables_dir) -> DataFrame:
     """Run the monthly-totals stream over the billing lines until caught up; return the published totals."""
     out = fresh_dir(spark, "monthly-totals")
     lines = cost_lines(spark, tables_dir)
-    query = start_monthly_totals(spark, f"{tables_dir.rstrip('/')}/cost_lines.parquet", lines.schema,
+    query = start_monthly_totals(spark, _table_glob(tables_dir, "cost_lines"), lines.schema,
                                  f"{out}/result", f"{out}/_checkpoint")
     query.awaitTermination()
     return read_monthly_totals(spark, f"{out}/result")

@@ -132,12 +132,19 @@ def date_window(costs: DataFrame, period_key: str = "3m", custom_range=None) ->
 
 
 def filter_window(costs: DataFrame, period_key: str = "3m", custom_range=None) -> DataFrame:
-    """Rows inside the window anchored on the latest usage date of ``costs`` itself."""
+    """Rows inside the window anchored on the latest usage date of ``costs`` itself.
+
+    The bounds are scalar subqueries; the same bounds on the ``month`` label
+    let a month-partitioned table skip partitions when the scan runs.
+    """
     start, end, _ = window_columns(latest_date(costs), period_key, custom_range)
-    # An open custom end leaves that side unbounded.
+    open_start = period_key == "custom" and bool(custom_range) and custom_range[0] is None
+    open_end = period_key == "custom" and bool(custom_range) and custom_range[1] is None
     out = costs.where(F.col("usage_date").isNotNull())
-    out = out.where(F.when(start.isNull(), F.lit(True)).otherwise(F.col("usage_date") >= start))
-    out = out.where(F.when(end.isNull(), F.lit(True)).otherwise(F.col("usage_date") <= end))
+    if not open_start:
+        out = out.where((F.col("month") >= F.date_format(start, "yyyy-MM")) & (F.col("usage_date") >= start))
+    if not open_end:
+        out = out.where((F.col("month") <= F.date_format(end, "yyyy-MM")) & (F.col("usage_date") <= end))
     return out
 
 

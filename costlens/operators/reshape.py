@@ -23,9 +23,15 @@ def long_to_wide(costs: DataFrame, services=None) -> DataFrame:
         services = sorted(r[0] for r in dated.select("service_name").distinct().collect())
     services = list(services)
     aliases = [f"s{i}" for i in range(len(services))]
-    aggs = [F.coalesce(F.sum(F.when(F.col("service_name") == F.lit(s), F.col("cost_amount"))),
-                       F.lit(0).cast(SUM_MONEY)).alias(a) for s, a in zip(services, aliases)]
-    wide = dated.groupBy("usage_date").agg(F.sum("cost_amount").alias("__total"), *aggs)
+    # Aggregate to (date, service) first: the pivot then reads one row per
+    # cell of the result instead of every raw row.
+    cells = dated.groupBy("usage_date", "service_name").agg(F.sum("cost_amount").alias("cost"))
+    pivoted = cells.groupBy("usage_date").pivot("service_name", services).agg(F.sum("cost"))
+    # Positional names: service names may differ only in case, which Spark column names do not.
+    pivoted = pivoted.toDF("usage_date", *aliases)
+    totals = cells.groupBy("usage_date").agg(F.sum("cost").alias("__total"))
+    wide = pivoted.join(totals, "usage_date")
+    zero = F.lit(0).cast(SUM_MONEY)
     return wide.orderBy("usage_date").select(
-        F.col("usage_date").alias(DATE_COLUMN), *[F.col(a).alias(s) for s, a in zip(services, aliases)],
+        F.col("usage_date").alias(DATE_COLUMN), *[F.coalesce(F.col(a), zero).alias(s) for s, a in zip(services, aliases)],
         F.col("__total").alias(TOTAL_COLUMN))

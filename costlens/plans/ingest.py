@@ -49,10 +49,12 @@ def normalized_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     """(cost rows, per-file layouts, records) of a set of landed files.
 
     Cost rows are (path, record_no, usage_date, service_name, cost_amount)
-    from whichever layout each file is read as.
+    from whichever layout each file is read as. The parsed records and the
+    per-file layouts are materialized once in the shared checkpoint folder,
+    since all four layouts read them.
     """
-    records = read_billing_csv(landed)
-    layouts = file_layouts(landed, records)
+    records = checkpointed(read_billing_csv(landed))
+    layouts = checkpointed(file_layouts(landed, records))
     parts = [normalize_oci(landed, records, layouts).withColumn("cost_amount", F.col("cost_amount").cast(MONEY)),
              normalize_aws(landed, records, layouts), normalize_generic(landed, records, layouts),
              wide_to_long(landed, records, layouts)]

@@ -63,10 +63,18 @@ def read_billing_csv(landed: DataFrame) -> DataFrame:
     ignored, so empty content gives no row. Cells are not trimmed.
     """
     text, encoding = decoded_text(F.col("content"))
-    lines = F.split(text, "\n", -1)
-    n = F.size(lines)
-    kept = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.greatest(n - 1, F.lit(0)))).otherwise(lines)
-    exploded = landed.select("path", encoding.alias("encoding"), F.posexplode(kept).alias("record_no", "line"))
-    return exploded.select(
+    decoded = landed.select("path", encoding.alias("encoding"), F.split(text, "\n", -1).alias("lines"))
+    n = F.size("lines")
+    kept = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.greatest(n - 1, F.lit(0)))).otherwise(
+        F.col("lines"))
+    exploded = decoded.select("path", "encoding", F.posexplode(kept).alias("record_no", "line"))
+    # A file is a single input row, so its lines are born in one task; spreading
+    # them by (path, record_no) lets every task parse cells, however large one file is.
+    spread = exploded.repartition(_partitions(landed), "path", "record_no")
+    return spread.select(
         "path", F.col("record_no").cast("long").alias("record_no"), "encoding",
         split_cells(F.regexp_replace(F.col("line"), "\r$", "")).alias("cells"))
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
