@@ -28,8 +28,7 @@ from costlens.functions import MONEY, month_label, service_category
 from costlens.operators.positions import with_position
 from costlens.sources import store as st
 from costlens.sources.landing import read_billing_csv
-from costlens.sources.layouts import (data_records, file_layouts, normalize_aws, normalize_generic, normalize_oci,
-                                      wide_to_long)
+from costlens.sources.layouts import data_records, file_layouts, normalize_auto
 from costlens.labels import DEFAULT_CURRENCY
 
 LOG_SCHEMA = StructType([
@@ -55,12 +54,7 @@ def normalized_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     """
     records = checkpointed(read_billing_csv(landed))
     layouts = checkpointed(file_layouts(landed, records))
-    parts = [normalize_oci(landed, records, layouts).withColumn("cost_amount", F.col("cost_amount").cast(MONEY)),
-             normalize_aws(landed, records, layouts), normalize_generic(landed, records, layouts),
-             wide_to_long(landed, records, layouts)]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = normalize_auto(landed, records, layouts).drop("layout", "provider")
     return rows, layouts, records
 
 

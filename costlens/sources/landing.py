@@ -39,7 +39,7 @@ def new_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
 def decoded_text(content: Column) -> tuple[Column, Column]:
     """(text, encoding): UTF-8 when the bytes are valid UTF-8, else Latin-1; a leading BOM dropped."""
     utf8 = F.is_valid_utf8(content.cast("string"))
-    encoding = F.when(utf8, F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1"))
+    encoding = F.when(utf8, F.lit("UTF-8")).otherwise(F.lit("Latin-1"))
     text = F.when(utf8, F.decode(content, "UTF-8")).otherwise(F.decode(content, "ISO-8859-1"))
     return F.regexp_replace(text, "^\\x{FEFF}", ""), encoding
 

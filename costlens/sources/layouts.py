@@ -284,3 +284,19 @@ def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | Non
         "path", (F.col("i") + 1).alias("pos"), F.trim(F.col("h")).alias("service_name"))
     return melted.join(names, ["path", "pos"]).select("path", "record_no", "usage_date", "service_name",
                                                       "cost_amount")
+
+
+def normalize_auto(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Cost rows of every landed file by whichever layout it is read as, with that layout and provider.
+
+    Columns: path, record_no, usage_date, service_name, cost_amount
+    (DECIMAL(28,10)), layout, provider. Files without a usable layout give no rows.
+    """
+    per = file_layouts(landed, records) if layouts is None else layouts
+    parts = [normalize_oci(landed, records, per).withColumn("cost_amount", F.col("cost_amount").cast(MONEY)),
+             normalize_aws(landed, records, per), normalize_generic(landed, records, per),
+             wide_to_long(landed, records, per)]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.join(per.select("path", "layout", "provider"), "path")

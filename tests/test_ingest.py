@@ -46,7 +46,7 @@ def test_csv_records_and_cells(spark):
     rows = {(r.path, r.record_no): r for r in landing.read_billing_csv(_files(spark)).collect()}
     assert rows[("/l/1/aws.csv", 2)].cells[2] == 'AWS Marketplace: "Log Analyzer, Pro"'
     assert rows[("/l/1/aws.csv", 3)].cells == ["2025-06-01", "2025-07-01", "", "n/d", "USD"]
-    assert rows[("/l/3/generic.csv", 0)].encoding == "ISO-8859-1"
+    assert rows[("/l/3/generic.csv", 0)].encoding == "Latin-1"
     assert rows[("/l/3/generic.csv", 0)].cells[0] == "Competência"
     assert rows[("/l/4/wide.csv", 0)].cells[0] == "Data"
     assert ("/l/8/empty.csv", 0) not in rows
