@@ -3,21 +3,21 @@
 ``classify_questions`` turns free text into an intent and period columns
 with native regular expressions. ``answer_questions`` then answers every
 question without a driver loop: questions are reduced to distinct
-(account, intent, period) specs, each spec is joined to the daily sums of
+(account, intent, period) specs, each spec is joined to the monthly sums of
 its own account (an equi-join on the account, with the period as a range
 condition), and the answers are aggregates per spec joined back to the
-questions. The expansion is bounded by specs per account times the daily
-sums of that account, never by raw rows.
+questions. The expansion is bounded by specs per account times that
+account's months and services, never by raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions import SUM_MONEY, money, word_pattern
 from costlens.labels import DEFAULT_TRAILING_MONTHS, MONTH_NAMES, QUESTION_INTENTS, RECENT_WORDS
-from costlens.operators.ranking import top_per_key
+from costlens.session import checkpointed
 
 YEAR_PATTERN = r"(?<![\p{L}\p{N}_])(20\d{2})(?![\p{L}\p{N}_])"
 COUNT_PATTERN = r"(\d+)\s*(meses|mês)"
@@ -65,6 +65,11 @@ def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, su
     ``total_cost``, ``n_dates`` and ``dates_examined`` for scalar ones.
     Unsupported questions get one row with their intent and no figures.
     A question with an account answers over that account only.
+
+    Raw rows are read once, into daily sums per (account, date, service).
+    Month and year questions then join month-grain sums (with each month's
+    active days and distinct dates counted in advance); only trailing-month
+    questions, whose cut-off falls inside a month, join the daily sums.
     """
     classified = classify_questions(questions).join(
         questions.select("question_id", F.col("account_id").alias("account")), "question_id")
@@ -76,48 +81,66 @@ def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, su
     specs = classified.where(F.col("intent") != "unsupported").select(*spec_cols).distinct().withColumn(
         "spec_id", F.xxhash64(*spec_cols))
 
-    by_account = costs.groupBy(F.col("account_scope").alias("account"), "usage_date", "service_name").agg(
+    daily = costs.groupBy(F.col("account_scope").alias("account"), "usage_date", "service_name").agg(
         F.sum("cost_amount").alias("cost"))
-    everyone = costs.groupBy("usage_date", "service_name").agg(F.sum("cost_amount").alias("cost")).withColumn(
+    # "All accounts" sums are re-aggregated from the daily sums, never from raw rows again.
+    daily_all = daily.groupBy("usage_date", "service_name").agg(F.sum("cost").alias("cost")).withColumn(
         "account", F.lit(None).cast("string"))
-    daily = by_account.unionByName(everyone)
-    anchors = daily.groupBy("account").agg(F.max("usage_date").alias("anchor"))
-    specs = specs.join(anchors, specs["account"].eqNullSafe(anchors["account"]), "left").drop(anchors["account"])
-
-    d = daily.alias("d")
-    s = specs.alias("s")
-    date = F.col("d.usage_date")
-    cond = F.col("s.account").eqNullSafe(F.col("d.account"))
-    period = ((F.col("s.month_num").isNull() | (F.month(date) == F.col("s.month_num")))
-              & (F.col("s.year").isNull() | (F.year(date) == F.col("s.year")))
-              & (F.col("s.trailing_months").isNull()
-                 | (date >= F.add_months(F.col("s.anchor"), -F.col("s.trailing_months")))))
-    rows = s.join(d, cond & period).select("s.spec_id", "s.intent", "d.usage_date", "d.service_name", "d.cost")
-
-    svc = rows.groupBy("spec_id", "intent", "service_name").agg(
-        F.sum("cost").alias("exact"), F.count_if((F.col("cost") > 0) & F.col("usage_date").isNotNull()).alias("active"))
-    totals = rows.groupBy("spec_id").agg(
-        F.coalesce(F.sum("cost"), F.lit(0).cast(SUM_MONEY)).alias("exact_total"),
+    # Four consumers read these sums; freezing them scans the raw lines once.
+    days = checkpointed(daily.unionByName(daily_all))
+    by_month = days.groupBy("account", F.year("usage_date").alias("y"), F.month("usage_date").alias("m"),
+                            "service_name").agg(
+        F.sum("cost").alias("exact"),
+        F.count_if((F.col("cost") > 0) & F.col("usage_date").isNotNull()).alias("active"))
+    month_dates = days.where(F.col("usage_date").isNotNull()).groupBy(
+        "account", F.year("usage_date").alias("y"), F.month("usage_date").alias("m")).agg(
         F.countDistinct("usage_date").alias("n_dates"))
 
-    expensive = top_per_key(svc.where((F.col("intent") == "most_expensive") & (F.col("exact") > 0)), ["spec_id"],
-                            top_n, [F.col("exact").desc(), F.col("service_name").asc()]).select(
-        "spec_id", "rank", "service_name", money("exact").alias("cost"), F.lit(None).cast("long").alias("active_dates"))
-    frequent = top_per_key(svc.where((F.col("intent") == "most_frequent") & (F.col("active") > 0)), ["spec_id"],
-                           top_n, [F.col("active").desc(), F.col("service_name").asc()]).select(
-        "spec_id", "rank", "service_name", F.lit(None).cast("decimal(38,2)").alias("cost"),
-        F.col("active").cast("long").alias("active_dates"))
-    summary = top_per_key(svc.where((F.col("intent") == "period") & (F.col("exact") > 0)), ["spec_id"],
-                          summary_top, [F.col("exact").desc(), F.col("service_name").asc()]).select(
-        "spec_id", "rank", "service_name", money("exact").alias("cost"), F.lit(None).cast("long").alias("active_dates"))
-    ranked = expensive.unionByName(frequent).unionByName(summary)
-
-    scalar = specs.select("spec_id", "intent").join(totals, "spec_id", "left").select(
+    s = specs.alias("s")
+    same_account = F.col("s.account").eqNullSafe(F.col("d.account"))
+    in_period = ((F.col("s.month_num").isNull() | (F.col("d.m") == F.col("s.month_num")))
+                 & (F.col("s.year").isNull() | (F.col("d.y") == F.col("s.year"))))
+    calendar = s.where(F.col("trailing_months").isNull())
+    svc_calendar = calendar.join(by_month.alias("d"), same_account & in_period).groupBy(
+        "s.spec_id", "s.intent", "d.service_name").agg(F.sum("d.exact").alias("exact"),
+                                                       F.sum("d.active").alias("active"))
+    dates = calendar.join(month_dates.alias("d"), same_account & in_period).groupBy("s.spec_id").agg(
+        F.sum("d.n_dates").alias("n_dates"))
+
+    anchors = days.groupBy("account").agg(F.max("usage_date").alias("anchor"))
+    trailing = s.where(F.col("trailing_months").isNotNull()).join(
+        anchors.alias("a"), F.col("s.account").eqNullSafe(F.col("a.account")), "left")
+    recent = F.col("d.usage_date") >= F.add_months(F.col("a.anchor"), -F.col("s.trailing_months"))
+    svc_trailing = trailing.join(days.alias("d"), same_account & recent).groupBy(
+        "s.spec_id", "s.intent", "d.service_name").agg(F.sum("d.cost").alias("exact"),
+                                                       F.lit(0).cast("long").alias("active"))
+    # Per (question spec, service): bounded by specs times services. Frozen
+    # once, since the rankings and the totals all read it.
+    svc = checkpointed(svc_calendar.unionByName(svc_trailing))
+    totals = svc.groupBy("spec_id").agg(F.sum("exact").alias("exact_total"))
+
+    # One ranking for every intent: frequency lists order by active days,
+    # the others by cost; each keeps its own list length.
+    frequent = F.col("intent") == "most_frequent"
+    wanted = svc.where(F.when(frequent, F.col("active") > 0).otherwise(
+        F.col("intent").isin("most_expensive", "period") & (F.col("exact") > 0)))
+    order = [F.when(frequent, F.col("active")).desc_nulls_last(), F.when(~frequent, F.col("exact")).desc_nulls_last(),
+             F.col("service_name").asc()]
+    limit = F.when(F.col("intent") == "period", F.lit(int(summary_top))).otherwise(F.lit(int(top_n)))
+    ranked = wanted.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*order))).where(
+        F.col("rank") <= limit).select(
+        "spec_id", F.col("rank").cast("long").alias("rank"), "service_name",
+        F.when(~frequent, money("exact")).alias("cost"),
+        F.when(frequent, F.col("active")).cast("long").alias("active_dates"))
+
+    zero = F.lit(0).cast(SUM_MONEY)
+    scalar = specs.select("spec_id", "intent").join(totals, "spec_id", "left").join(dates, "spec_id", "left").select(
         "spec_id",
-        F.when(F.col("intent").isin("total", "period"), money(F.coalesce(
-            F.col("exact_total"), F.lit(0).cast(SUM_MONEY)))).alias("total_cost"),
-        F.when(F.col("intent") == "period", F.coalesce(F.col("n_dates"), F.lit(0))).alias("n_dates"),
-        F.when(F.col("intent") == "most_frequent", F.coalesce(F.col("n_dates"), F.lit(0))).alias("dates_examined"))
+        F.when(F.col("intent").isin("total", "period"), money(F.coalesce(F.col("exact_total"), zero))).alias(
+            "total_cost"),
+        F.when(F.col("intent") == "period", F.coalesce(F.col("n_dates"), F.lit(0))).cast("long").alias("n_dates"),
+        F.when(F.col("intent") == "most_frequent", F.coalesce(F.col("n_dates"), F.lit(0))).cast("long").alias(
+            "dates_examined"))
     answers = scalar.join(ranked, "spec_id", "left")
 
     keyed = classified.withColumn(
