@@ -45,6 +45,16 @@ def canonical_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_cost_lines(cost_lines(spark, tables_dir))
 
 
+def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact daily (provider, category, service) sums, materialized once for reports built of many parts.
+
+    Those reports only sum costs, so they give the same figures over these
+    sums as over the raw lines, which are then scanned once instead of once
+    per part.
+    """
+    return reports.daily_grain(canonical_costs(spark, tables_dir))
+
+
 def store_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the canonical table partitioned by month below the shared folder, and read it back."""
     path = fresh_dir(spark, "canonical")
@@ -136,11 +146,11 @@ def statistics_table(spark, tables_dir, services=None) -> DataFrame:
 
 
 def highlights(spark, tables_dir, services=None) -> DataFrame:
-    return agg.highlights(canonical_costs(spark, tables_dir), services)
+    return agg.highlights(_daily(spark, tables_dir), services)
 
 
 def kpi_summary(spark, tables_dir, services=None) -> DataFrame:
-    return agg.kpi_summary(canonical_costs(spark, tables_dir), services)
+    return agg.kpi_summary(_daily(spark, tables_dir), services)
 
 
 def monthly_totals(spark, tables_dir) -> DataFrame:
@@ -306,11 +316,11 @@ def recommendations_by_account(spark, tables_dir) -> DataFrame:
 
 
 def cost_insights(spark, tables_dir) -> DataFrame:
-    return ins.cost_insights(canonical_costs(spark, tables_dir))
+    return ins.cost_insights(_daily(spark, tables_dir))
 
 
 def executive_summary(spark, tables_dir) -> DataFrame:
-    return ins.executive_summary(canonical_costs(spark, tables_dir))
+    return ins.executive_summary(_daily(spark, tables_dir))
 
 
 def dataset_profile(spark, tables_dir) -> DataFrame:

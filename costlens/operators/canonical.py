@@ -77,9 +77,15 @@ def write_canonical(costs: DataFrame, path: str) -> None:
     """Store canonical rows as Parquet partitioned by month.
 
     Month partitions let date filters prune whole folders; a report over the
-    last quarter reads three partitions of a multi-year table.
+    last quarter reads three partitions of a multi-year table. Rows are first
+    rebalanced by month: each task writes one month folder instead of a small
+    file in every month, and adaptive execution splits a heavy month over
+    several tasks and merges light ones, with no sampling pass over the
+    input. Within a task rows are sorted by date, so Parquet min/max
+    statistics skip row groups for date filters inside a month.
     """
-    costs.write.mode("overwrite").partitionBy("month").parquet(path)
+    laid_out = costs.hint("rebalance", "month").sortWithinPartitions("month", "usage_date")
+    laid_out.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_canonical(spark, path: str) -> DataFrame:

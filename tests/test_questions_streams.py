@@ -6,7 +6,6 @@ import datetime as dt
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
