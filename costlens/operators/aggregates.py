@@ -184,7 +184,8 @@ def monthly_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     if keys:
         return out
     # At most one row per calendar month: a bounded set, numbered in one task.
-    return rank_small(out, _month_order(F.col("month")), name="position").select("position", "month", "cost")
+    numbered = rank_small(out, _month_order(F.col("month")), name="position")
+    return numbered.select(F.col("position").cast("long").alias("position"), "month", "cost")
 
 
 def monthly_trend(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS) -> DataFrame:
