@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field after a separating comma: a quoted field with doubled quotes
-# inside, or anything up to the next comma. Each line is given a leading comma
-# so every field match consumes its separator.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# inside (running to the end of the record when its closing quote is
+# missing), or anything up to the next comma. Each line is given a leading
+# comma so every field match consumes its separator.
+FIELD_PATTERN = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
 
 
 def file_fingerprints(landed: DataFrame) -> DataFrame:
@@ -49,9 +50,11 @@ def split_cells(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(cell: Column) -> Column:
-        quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-        inner = F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(cell)
+        # A closed quoted field holds an even number of quote characters.
+        quotes = F.length(cell) - F.length(F.replace(cell, F.lit('"'), F.lit("")))
+        closed = (quotes % 2 == 0) & (F.length(cell) >= 2)
+        body = F.when(closed, cell.substr(F.lit(2), F.length(cell) - 2)).otherwise(cell.substr(F.lit(2), F.length(cell)))
+        return F.when(cell.startswith('"'), F.regexp_replace(body, '""', '"')).otherwise(cell)
 
     return F.transform(raw, unquote)
 

@@ -23,7 +23,7 @@ OCI = (b"lineItem/intervalUsageStart,product/service,usage/consumedQuantity,usag
        b"2025-06-03T00:00Z,LOGGING,5,ITEMS,\nbad,LOGGING,,ITEMS,\n")
 GENERIC = "Competência,Produto,Valor Total\n2024-01,Servidor Virtual,10.50\n02/2024,,n/d\n2024-03,Backup,\"1,5\"\n" \
           "mês 13,Backup,7\n".encode("latin-1")
-WIDE = "﻿Data,S3($),EC2-Instâncias($),Custos totais($)\r\n2025-06-01,1.5,0,999\r\n01/06/2025,,2,3\r\n" \
+WIDE = "\ufeffData,S3($),EC2-Instâncias($),Custos totais($)\r\n2025-06-01,1.5,0,999\r\n01/06/2025,,2,3\r\n" \
        "Total,10,10,20\r\n".encode("utf-8")
 BY_VALUE = "Serviço,S3($),Reserva Anual,Custos totais($)\n2023-11-11,1.8,9234,0\n2023-11-12,-2,3846,0\n".encode()
 HTML = b"<html><body>Access denied</body></html>\r\n"
