@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 # One CSV field after a separating comma: a quoted field with doubled quotes
 # inside (running to the end of the record when its closing quote is
@@ -81,3 +82,41 @@ def read_billing_csv(landed: DataFrame) -> DataFrame:
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+# The columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = StructType([
+    StructField("path", StringType()),
+    StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()),
+    StructField("content", BinaryType()),
+])
+
+
+def _as_landed(files: DataFrame, provider_hint: str | None) -> DataFrame:
+    return files.select(
+        F.col("path"), F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"), F.lit(provider_hint).cast("string").alias("provider_hint"),
+        F.col("content"))
+
+
+def read_landing_folder(spark, folder: str, pattern: str = "*.csv", provider_hint: str | None = None) -> DataFrame:
+    """Billing exports in a folder (searched recursively) as landed-file rows.
+
+    Uses Spark's ``binaryFile`` source: one row per file with its path, name,
+    modification time as landing time and raw bytes. Files larger than 2 GiB
+    cannot be held in one row; split them before they land.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return _as_landed(files, provider_hint)
+
+
+def stream_landing_folder(spark, folder: str, pattern: str = "*.csv", provider_hint: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as ``read_landing_folder``, as a stream of files as they land."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
+    return _as_landed(reader.load(folder), provider_hint)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from costlens.plans.ingest import import_batch, import_log
+from costlens.sources.landing import stream_landing_folder
 
 
 def start_landing_import(spark: SparkSession, landed_path: str, schema, store: str, checkpoint: str,
@@ -22,7 +23,19 @@ def start_landing_import(spark: SparkSession, landed_path: str, schema, store: s
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    landed = reader.parquet(landed_path)
+    return import_stream(reader.parquet(landed_path), store, checkpoint, available_now)
+
+
+def start_folder_import(spark: SparkSession, folder: str, store: str, checkpoint: str, pattern: str = "*.csv",
+                        provider_hint: str | None = None, available_now: bool = True,
+                        files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start importing export files as they land in ``folder`` into ``store``."""
+    landed = stream_landing_folder(spark, folder, pattern, provider_hint, files_per_trigger)
+    return import_stream(landed, store, checkpoint, available_now)
+
+
+def import_stream(landed: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the import step on every micro-batch of a stream of landed-file rows."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
         # Landings of one batch are classified in landed_at order inside the step.

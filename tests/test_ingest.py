@@ -127,3 +127,23 @@ def test_legacy_table(spark):
         "custos_totais string")
     out = read_legacy_costs(legacy).collect()
     assert [(r.id, r.service_name, r.cost_amount) for r in out] == [(1, "s3", Decimal("1.5"))]
+
+
+def test_folder_import_batch_and_stream_agree(spark):
+    from costlens.sources.landing import read_landing_folder
+    from costlens.streaming.landing import landing_results, start_folder_import
+
+    folder = tempfile.mkdtemp(prefix="costlens-landing-")
+    # Made-up exports written as files, one of them twice under another name.
+    for name, content in (("aws.csv", AWS), ("wide.csv", WIDE), ("copy.csv", WIDE), ("error.csv", HTML)):
+        with open(f"{folder}/{name}", "wb") as handle:
+            handle.write(content)
+    batch_store = tempfile.mkdtemp(prefix="costlens-store-")
+    batch = {r.path.split("/")[-1]: r for r in import_files(spark, read_landing_folder(spark, folder),
+                                                            batch_store).collect()}
+    assert batch["aws.csv"].status == "imported" and batch["error.csv"].status == "failed"
+    assert sorted(batch[n].status for n in ("wide.csv", "copy.csv")) == ["duplicate", "imported"]
+    stream_store = tempfile.mkdtemp(prefix="costlens-store-")
+    start_folder_import(spark, folder, stream_store, f"{stream_store}/_checkpoint").awaitTermination()
+    streamed = {r.path.split("/")[-1]: (r.status, r.row_count) for r in landing_results(spark, stream_store).collect()}
+    assert streamed == {n: (r.status, r.row_count) for n, r in batch.items()}
