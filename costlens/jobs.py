@@ -161,6 +161,10 @@ def monthly_totals_by_account(spark, tables_dir) -> DataFrame:
     return agg.monthly_totals(canonical_costs(spark, tables_dir), ACCOUNT)
 
 
+def cost_by_currency(spark, tables_dir) -> DataFrame:
+    return agg.cost_by_currency(canonical_costs(spark, tables_dir))
+
+
 def monthly_trend(spark, tables_dir) -> DataFrame:
     return agg.monthly_trend(canonical_costs(spark, tables_dir))
 

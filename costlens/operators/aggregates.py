@@ -298,3 +298,13 @@ def period_summary(costs: DataFrame, month: int | None = None, year: int | None
         F.countDistinct("usage_date").alias("n_dates"),
         money(F.coalesce(F.sum("cost_amount"), _zero())).alias("total_cost"),
     ).select("n_dates", "total_cost", top_list(svc, top_n).alias("top_services"))
+
+
+def cost_by_currency(costs: DataFrame) -> DataFrame:
+    """Exact cost per currency code as written and month label, with each currency's row count.
+
+    Amounts are never converted, so every other report adds currencies
+    together; this table shows how much of each total is in which currency.
+    """
+    sums = costs.groupBy("currency", "month").agg(_sum_cost("exact"), F.count(F.lit(1)).alias("lines"))
+    return sums.select("currency", "month", money("exact").alias("cost"), "lines")

@@ -5,6 +5,11 @@ task. Reports that number raw rows (drill-down tables, dimension lists) use
 this instead: range-partition and sort the rows across many tasks, count the
 rows of each partition (one small row per partition), turn the counts into
 offsets, and add each row's index inside its sorted partition.
+
+The counting branch reads only the sort keys. Both branches range-partition
+the same input with the same explicit partition count; Spark samples each
+input split with a fixed per-split seed, so both compute the same bounds and
+send every row to the same partition number.
 """
 
 from __future__ import annotations
