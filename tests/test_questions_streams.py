@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -108,3 +109,35 @@ def test_landing_stream_equals_batch_import(spark, small_tables):
     streamed = sorted(landing_results(spark, stream_store).collect())
     assert streamed == batch
     assert store.read_costs(spark, stream_store).count() == store.read_costs(spark, batch_store).count()
+
+
+def _plain_classify(question):
+    import re
+    q = (question or "").lower()
+    intents = (("most_expensive", ("mais consumido", "mais caro", "maior custo", "maior gasto", "maior valor",
+                                   "mais usado", "mais utilizado")),
+               ("most_frequent", ("maior frequencia", "mais frequente")), ("total", ("total", "soma")))
+    months = ("janeiro", "fevereiro", "março", "abril", "maio", "junho", "julho", "agosto", "setembro", "outubro",
+              "novembro", "dezembro")
+    month = next((i for i, m in enumerate(months, 1) if re.search(r"(?<!\w)" + m + r"(?!\w)", q)), None)
+    intent = next((name for name, words in intents if any(w in q for w in words)), None)
+    intent = intent or ("period" if month is not None else "unsupported")
+    year = re.search(r"\b(20[0-9]{2})\b", q)
+    trailing = None
+    if intent == "most_expensive" and any(w in q for w in ("ultimos", "últimos", "recente")):
+        count = re.search(r"([0-9]+)[ \t\n\r\f\v]*(meses|mês)", q)
+        trailing = int(count.group(1)) if count else 3
+    return intent, month, int(year.group(1)) if year else None, trailing
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_classification_matches_plain_reading(spark, folder):
+    import os
+    import pyarrow.parquet as pq
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "cost_questions.parquet")
+    rows = pq.read_table(path, columns=["question_id", "question"]).to_pylist()
+    want = {r["question_id"]: _plain_classify(r["question"]) for r in rows}
+    got = {r.question_id: (r.intent, r.month_num, r.year, r.trailing_months)
+           for r in classify_questions(read_table(spark, os.path.dirname(path), "cost_questions")).collect()}
+    assert got == want
