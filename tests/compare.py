@@ -28,6 +28,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -54,4 +56,10 @@ def assert_same_rows(spark_rows, spark_names, duck_result):
     right = sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
-        assert all(same_value(x, y) for x, y in zip(a, b)), (a, b)
+        assert all(_same_nested(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def _same_nested(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_nested(x, y) for x, y in zip(a, b))
+    return same_value(a, b)
