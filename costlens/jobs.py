@@ -23,7 +23,7 @@ from costlens.operators import trends as tr
 from costlens.operators.canonical import categorize_services, normalize_cost_lines, read_canonical, write_canonical
 from costlens.operators.reshape import long_to_wide
 from costlens.plans import ingest, reports
-from costlens.session import fresh_dir, read_table
+from costlens.session import checkpointed, fresh_dir, read_table
 from costlens.sources import landing, layouts, legacy, store
 from costlens.streaming.landing import landing_results, start_landing_import
 from costlens.streaming.monthly_totals import read_monthly_totals, start_monthly_totals
@@ -347,8 +347,9 @@ def landed_files(spark, tables_dir) -> DataFrame:
 
 
 def _landed_records(spark, tables_dir):
+    """Landed files and their parsed records; the records are materialized once, as every layout step reads them."""
     landed = landed_files(spark, tables_dir)
-    return landed, landing.read_billing_csv(landed)
+    return landed, checkpointed(landing.read_billing_csv(landed))
 
 
 def file_fingerprints(spark, tables_dir) -> DataFrame:
