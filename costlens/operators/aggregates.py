@@ -142,8 +142,12 @@ def statistics_table(costs: DataFrame, services: Sequence[str] | None = None) ->
         F.struct(F.lit(k).alias("k"), F.lit(label).alias("statistic"), F.col(col).cast("double").alias("v"))
         for k, label, col in cells])))
     names = sorted(r[0] for r in stats.select("service_name").collect())
+    aliases = [f"s{i}" for i in range(len(names))]
     wide = long.groupBy("k", "statistic").pivot("service_name", names).agg(F.first("v"))
-    return wide.orderBy("k").drop("k")
+    # Positional names through the pivot: service names may differ only in case,
+    # which Spark column names do not tell apart.
+    wide = wide.toDF("k", "statistic", *aliases)
+    return wide.orderBy("k").select("statistic", *[F.col(a).alias(n) for a, n in zip(aliases, names)])
 
 
 def highlight_columns(costs: DataFrame, services: Sequence[str] | None = None) -> dict[str, Column]:

@@ -211,3 +211,11 @@ def test_most_frequent_counts_positive_days(spark):
                          ("2025-01-03", "AWS", "B", -1)])
     out = rk.most_frequent_services(rows).collect()
     assert [(r.service_name, r.active_dates, r.dates_examined) for r in out] == [("A", 2, 3), ("B", 1, 3)]
+
+
+def test_statistics_table_keeps_names_that_differ_in_case(spark):
+    rows = costs(spark, [("2025-01-01", "AWS", "S3", 1), ("2025-01-01", "AWS", "s3", 2), ("2025-01-02", "AWS", "S3", 3)])
+    table = agg.statistics_table(rows)
+    assert table.columns == ["statistic", "S3", "s3"]
+    assert [tuple(r) for r in table.collect()] == [("sum", 4.0, 2.0), ("mean", 2.0, 1.0), ("max", 3.0, 2.0),
+                                                  ("min", 1.0, 0.0)]
