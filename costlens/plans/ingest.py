@@ -95,11 +95,11 @@ def import_batch(spark: SparkSession, landed: DataFrame, store: str) -> None:
         F.col("cost_amount").cast(MONEY).alias("cost_amount"), F.lit(DEFAULT_CURRENCY).alias("currency"),
         F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("tags"),
         F.col("checksum").alias("file_id"))
+    # The batch's cost rows are frozen once: the store is written from them and
+    # the row counts come from them, so the store itself is never re-read.
+    costs = checkpointed(costs)
     st.write_costs(costs, store)
-
-    checksums = candidates.select(F.col("checksum").alias("file_id"))
-    stored = st.stored_costs(spark, store).join(checksums, "file_id", "left_semi").groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("row_count"))
+    stored = costs.groupBy("file_id").agg(F.count(F.lit(1)).alias("row_count"))
     n_records = data_records(records).groupBy("path").agg(F.count(F.lit(1)).alias("n_records"))
     outcome = (candidates.join(stored, candidates["checksum"] == stored["file_id"], "left")
                .join(layouts.select("path", "layout"), "path", "left").join(n_records, "path", "left"))
