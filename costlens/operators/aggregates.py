@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions import SUM_MONEY, money, percent, share_pct
@@ -36,16 +36,21 @@ def _month_order(month: Column) -> list[Column]:
     return [(month == F.lit(NO_DATE)).asc(), month.asc()]
 
 
-def daily_totals(costs: DataFrame) -> DataFrame:
-    """Exact total per usage date present; undated rows give no row."""
-    return _dated(costs).groupBy("usage_date").agg(_sum_cost())
+def daily_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact total per usage date present (per key); undated rows give no row."""
+    return _dated(costs).groupBy(*keys, "usage_date").agg(_sum_cost())
 
 
-def service_totals(costs: DataFrame) -> DataFrame:
-    """Exact total per service name (undated rows included), ranked by cost then name."""
-    totals = costs.groupBy("service_name").agg(_sum_cost())
-    ranked = with_position(totals, [F.col("cost").desc(), F.col("service_name").asc()], name="rank")
-    return ranked.select("rank", "service_name", "cost")
+def service_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact total per service name (undated rows included), ranked by cost then name (within each key)."""
+    totals = costs.groupBy(*keys, "service_name").agg(_sum_cost())
+    order = [F.col("cost").desc(), F.col("service_name").asc()]
+    if keys:
+        # One row per service of a key: the window is bounded by the services.
+        ranked = totals.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long"))
+    else:
+        ranked = with_position(totals, order, name="rank")
+    return ranked.select(*keys, "rank", "service_name", "cost")
 
 
 def overall_metrics(costs: DataFrame) -> DataFrame:
@@ -59,11 +64,19 @@ def overall_metrics(costs: DataFrame) -> DataFrame:
     )
 
 
-def service_shares(costs: DataFrame, services: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
+def _key_total(sums: DataFrame, col: str, keys: Sequence[str]) -> Column:
+    """The grand total of ``col``: a scalar subquery, or a sum over each key's (bounded) rows."""
+    if keys:
+        return F.sum(col).over(Window.partitionBy(*keys))
+    return sums.select(F.sum(col)).scalar()
+
+
+def service_shares(costs: DataFrame, services: Sequence[str] | None = None, exact: bool = False,
+                   keys: Sequence[str] = ()) -> DataFrame:
     """Cost and percent of the selected services' total; percent 0 when that total is not positive."""
-    totals = filter_services(costs, services).groupBy("service_name").agg(_sum_cost("exact"))
-    grand = totals.select(F.sum("exact")).scalar()
-    out = totals.select("service_name", money("exact").alias("cost"),
+    totals = filter_services(costs, services).groupBy(*keys, "service_name").agg(_sum_cost("exact"))
+    grand = _key_total(totals, "exact", keys)
+    out = totals.select(*keys, "service_name", money("exact").alias("cost"),
                         percent(F.col("exact"), grand, positive_only=True).alias("percent"), "exact")
     return out if exact else out.drop("exact")
 
@@ -192,15 +205,16 @@ def monthly_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return numbered.select(F.col("position").cast("long").alias("position"), "month", "cost")
 
 
-def monthly_trend(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS) -> DataFrame:
+def monthly_trend(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS,
+                  keys: Sequence[str] = ()) -> DataFrame:
     """Monthly cost of each standard provider side by side; the total counts only those."""
     aggs = [F.coalesce(F.sum(F.when(F.col("cloud_provider") == p, F.col("cost_amount"))), _zero()).alias(p)
             for p in providers]
-    sums = costs.groupBy("month").agg(*aggs)
+    sums = costs.groupBy(*keys, "month").agg(*aggs)
     total = None
     for p in providers:
         total = F.col(p) if total is None else total + F.col(p)
-    return sums.select("month", *[money(p).alias(p) for p in providers], money(total).alias("total"))
+    return sums.select(*keys, "month", *[money(p).alias(p) for p in providers], money(total).alias("total"))
 
 
 def _pivot_long(costs: DataFrame, row_key: str, col_key: str, extra_values: Sequence[str] = ()) -> DataFrame:
@@ -227,15 +241,17 @@ def monthly_stacked(costs: DataFrame, stack_by: str = "cloud") -> DataFrame:
     return long.select("month", "stack", money("exact").alias("cost"))
 
 
-def cloud_share(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS) -> DataFrame:
-    """Always one row per standard provider: cost and percent of the total over all providers."""
+def cloud_share(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS,
+                keys: Sequence[str] = ()) -> DataFrame:
+    """Always one row per standard provider (per key): cost and percent of the total over all providers."""
     aggs = [F.coalesce(F.sum(F.when(F.col("cloud_provider") == p, F.col("cost_amount"))), _zero()).alias(f"p{i}")
             for i, p in enumerate(providers)]
-    one = costs.agg(F.coalesce(F.sum("cost_amount"), _zero()).alias("grand"), *aggs)
+    one = costs.groupBy(*keys).agg(F.coalesce(F.sum("cost_amount"), _zero()).alias("grand"), *aggs)
     rows = F.array(*[F.struct(F.lit(p).alias("cloud_provider"), F.col(f"p{i}").alias("exact"))
                      for i, p in enumerate(providers)])
-    return one.select("grand", F.inline(rows)).select(
-        "cloud_provider", money("exact").alias("cost"), percent(F.col("exact"), F.col("grand")).alias("percent"))
+    return one.select(*keys, "grand", F.inline(rows)).select(
+        *keys, "cloud_provider", money("exact").alias("cost"),
+        percent(F.col("exact"), F.col("grand")).alias("percent"))
 
 
 def category_cloud_matrix(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS) -> DataFrame:
@@ -244,11 +260,11 @@ def category_cloud_matrix(costs: DataFrame, providers: Sequence[str] = STANDARD_
     return long.select("service_category", F.col("stack").alias("cloud_provider"), money("exact").alias("cost"))
 
 
-def category_summary(costs: DataFrame) -> DataFrame:
-    """Cost and percent of the total per category; percent 0 when the total is 0."""
-    sums = costs.groupBy("service_category").agg(_sum_cost("exact"))
-    grand = sums.select(F.sum("exact")).scalar()
-    return sums.select("service_category", money("exact").alias("cost"),
+def category_summary(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Cost and percent of the total per category (per key); percent 0 when the total is 0."""
+    sums = costs.groupBy(*keys, "service_category").agg(_sum_cost("exact"))
+    grand = _key_total(sums, "exact", keys)
+    return sums.select(*keys, "service_category", money("exact").alias("cost"),
                        percent(F.col("exact"), grand).alias("percent"))
 
 

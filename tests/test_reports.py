@@ -219,3 +219,21 @@ def test_statistics_table_keeps_names_that_differ_in_case(spark):
     assert table.columns == ["statistic", "S3", "s3"]
     assert [tuple(r) for r in table.collect()] == [("sum", 4.0, 2.0), ("mean", 2.0, 1.0), ("max", 3.0, 2.0),
                                                   ("min", 1.0, 0.0)]
+
+
+def test_per_key_reports_equal_one_key_at_a_time(spark):
+    rows = costs(spark, [("2025-01-02", "AWS", "EC2", 100, "a"), ("2025-01-03", "OCI", "Tax", 30, "a"),
+                         ("2025-02-02", "AZURE", "Blob Storage", 20, "a"), ("2025-01-02", "AWS", "EC2", 7, "b"),
+                         ("2025-03-02", "GCP", "Amazon S3", 9, "b"), (None, "AWS", "Tax", 4, "b")])
+    reports = [
+        lambda df, k: agg.daily_totals(df, keys=k), lambda df, k: agg.service_totals(df, keys=k),
+        lambda df, k: agg.service_shares(df, keys=k), lambda df, k: agg.monthly_trend(df, keys=k),
+        lambda df, k: agg.cloud_share(df, keys=k), lambda df, k: agg.category_summary(df, keys=k),
+        lambda df, k: rk.service_ranking(df, 2, keys=k), lambda df, k: rk.top_services(df, 2, keys=k),
+    ]
+    for report in reports:
+        both = report(rows, ["account_scope"])
+        for account in ("a", "b"):
+            alone = sorted(tuple(r) for r in report(rows.where(f"account_scope = '{account}'"), ()).collect())
+            mine = sorted(tuple(r)[1:] for r in both.where(f"account_scope = '{account}'").collect())
+            assert alone == mine
