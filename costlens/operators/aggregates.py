@@ -90,14 +90,15 @@ def month_calendar_bounds(costs: DataFrame) -> tuple[Column, Column]:
 
 
 def monthly_evolution(costs: DataFrame, services: Sequence[str] | None = None,
-                      series_col: str | None = None) -> DataFrame:
+                      series_col: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """Dense monthly series with empty months as 0.
 
     Without a list, one series 'total'; with a list, one series per listed
     service that occurs; ``series_col`` makes one series per value of that
-    column. The calendar runs from the first to the last dated month of the
-    whole input. Each series row expands its own calendar with a generator,
-    so no cross join is planned; the grid is series x months of sums.
+    column; with ``keys`` every key has its own series. The calendar runs
+    from the first to the last dated month of the whole input. Each series
+    row expands its own calendar with a generator, so no cross join is
+    planned; the grid is series x months of sums.
     """
     dated = _dated(costs)
     lo, hi = month_calendar_bounds(dated)
@@ -110,12 +111,13 @@ def monthly_evolution(costs: DataFrame, services: Sequence[str] | None = None,
     else:
         series = F.lit("total")
         rows = dated
-    sparse = rows.groupBy(series.alias("series"), F.trunc("usage_date", "month").alias("month_start")).agg(
+    sparse = rows.groupBy(*keys, series.alias("series"), F.trunc("usage_date", "month").alias("month_start")).agg(
         _sum_cost("sparse_cost"))
-    names = sparse.select("series").distinct()
-    grid = names.select("series", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    dense = grid.join(sparse, ["series", "month_start"], "left")
-    return dense.select("series", F.last_day("month_start").alias("month_end"),
+    names = sparse.select(*keys, "series").distinct()
+    grid = names.select(*keys, "series",
+                        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    dense = grid.join(sparse, [*keys, "series", "month_start"], "left")
+    return dense.select(*keys, "series", F.last_day("month_start").alias("month_end"),
                         F.coalesce(F.col("sparse_cost"), _zero()).alias("cost"))
 
 

@@ -237,3 +237,22 @@ def test_per_key_reports_equal_one_key_at_a_time(spark):
             alone = sorted(tuple(r) for r in report(rows.where(f"account_scope = '{account}'"), ()).collect())
             mine = sorted(tuple(r)[1:] for r in both.where(f"account_scope = '{account}'").collect())
             assert alone == mine
+
+
+def test_zscores_per_key_equal_one_key_at_a_time(spark):
+    spikes = [(f"2024-{m:02d}-15", "AWS", "EC2", 100, "a") for m in range(1, 12)] + [("2024-12-15", "AWS", "EC2", 5000, "a")]
+    calm = [(f"2024-{m:02d}-10", "AWS", "EC2", 50 + m, "b") for m in range(1, 13)] + [("2024-06-10", "AWS", "Tax", 900, "b")]
+    rows = costs(spark, spikes + calm)
+    for report in (lambda df, k: anom.zscore_anomalies(df, 3.0, keys=k),
+                   lambda df, k: anom.total_zscore_anomalies(df, 3.0, keys=k),
+                   lambda df, k: agg.monthly_evolution(df, keys=k)):
+        both = report(rows, ["account_scope"])
+        for account in ("a", "b"):
+            alone = sorted(_rounded(r) for r in report(rows.where(f"account_scope = '{account}'"), ()).collect())
+            mine = sorted(_rounded(r)[1:] for r in both.where(f"account_scope = '{account}'").collect())
+            assert alone == mine
+
+
+def _rounded(row) -> tuple:
+    """Row values with doubles rounded: sums of squares may differ in the last bit between plans."""
+    return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
