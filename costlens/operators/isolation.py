@@ -74,15 +74,19 @@ def isolation_scores(values: np.ndarray, trees: int = FOREST_TREES, sample_size:
 
 
 def flag_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Months of one (series, month_end, cost) series whose score is above its 90th percentile."""
+    """Months of one monthly series whose score is above the series' 90th percentile.
+
+    Input columns: any key columns, then ``month_end`` and ``cost``; the
+    flagged rows keep every input column and gain ``anomaly_score``.
+    """
     pdf = pdf.sort_values("month_end")
     values = pdf["cost"].astype("float64").to_numpy()
     if len(values) < 3 or np.all(values == values[0]):
-        return pdf.iloc[0:0][["series", "month_end", "cost"]].assign(anomaly_score=pd.Series(dtype="float64"))
+        return pdf.iloc[0:0].assign(anomaly_score=pd.Series(dtype="float64"))
     scores = isolation_scores(values)
     cut = np.percentile(scores, 100.0 * (1.0 - FOREST_CONTAMINATION))
     keep = scores > cut
-    out = pdf.loc[keep, ["series", "month_end"]].copy()
+    out = pdf.loc[keep].copy()
     out["cost"] = values[keep]
     out["anomaly_score"] = scores[keep]
     return out

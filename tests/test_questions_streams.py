@@ -141,3 +141,16 @@ def test_classification_matches_plain_reading(spark, folder):
     got = {r.question_id: (r.intent, r.month_num, r.year, r.trailing_months)
            for r in classify_questions(read_table(spark, os.path.dirname(path), "cost_questions")).collect()}
     assert got == want
+
+
+def test_isolation_forest_per_key_equals_one_key_at_a_time(spark):
+    rows = costs(spark, [(f"2024-{m:02d}-10", "AWS", "EC2", 100 + m, "a") for m in range(1, 12)]
+                 + [("2024-12-10", "AWS", "EC2", 5000, "a")]
+                 + [(f"2024-{m:02d}-10", "AWS", "EC2", 10 * m, "b") for m in range(1, 13)])
+    both = anom.isolation_forest_anomalies(rows, keys=["account_scope"])
+    assert both.columns == ["account_scope", "series", "month_end", "cost", "anomaly_score"]
+    for account in ("a", "b"):
+        alone = sorted(tuple(r) for r in anom.isolation_forest_anomalies(
+            rows.where(f"account_scope = '{account}'")).collect())
+        mine = sorted(tuple(r)[1:] for r in both.where(f"account_scope = '{account}'").collect())
+        assert alone == mine
