@@ -24,7 +24,7 @@ from costlens.operators import insights as ins
 from costlens.operators import ranking as rk
 from costlens.operators import recommend as rec
 from costlens.operators import trends as tr
-from costlens.operators.filters import filter_cloud_window
+from costlens.operators.filters import filter_provider, filter_window, latest_date, window_columns
 from costlens.operators.positions import rank_small
 
 DAILY_KEYS = ("usage_date", "month", "cloud_provider", "service_category", "service_name")
@@ -48,10 +48,12 @@ def multicloud_report(costs: DataFrame, provider: str | None = None, period_key:
                       top_n: int = 10, top_k: int = 30) -> DataFrame:
     """Provider filter and date window, then KPIs, trend, stacks, shares, matrix, categories,
     ranking, hierarchy, anomalies and insights, all from one daily aggregate."""
-    window = filter_cloud_window(costs, provider, period_key)
-    daily = daily_grain(window)
+    chosen = filter_provider(costs, provider)
+    _, _, window_days = window_columns(latest_date(chosen), period_key)
+    daily = daily_grain(filter_window(chosen, period_key))
     sections = [
-        _section("kpis", tr.period_kpis(daily), [F.lit(1)]),
+        # The daily average divides by the window's calendar days, not by the days that have rows.
+        _section("kpis", tr.period_kpis(daily, period_days=window_days), [F.lit(1)]),
         _section("monthly_trend", agg.monthly_trend(daily), [F.col("month")]),
         _section("monthly_stacked_category", agg.monthly_stacked(daily, "category"),
                  [F.col("month"), F.col("stack")]),

@@ -256,3 +256,11 @@ def test_zscores_per_key_equal_one_key_at_a_time(spark):
 def _rounded(row) -> tuple:
     """Row values with doubles rounded: sums of squares may differ in the last bit between plans."""
     return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+
+
+def test_period_days_may_be_a_scalar_column(spark):
+    from pyspark.sql import functions as F
+
+    rows = costs(spark, [("2025-01-01", "AWS", "EC2", 100), ("2025-01-05", "AWS", "EC2", 100)])
+    assert tr.period_kpis(rows, period_days=F.lit(10)).first().avg_daily == Decimal("20.00")
+    assert tr.period_kpis(rows).first().avg_daily == Decimal("40.00")
