@@ -70,7 +70,7 @@ def import_batch(spark: SparkSession, landed: DataFrame, store: str) -> None:
     prints = landed.select("path", "file_name", "landed_at", "provider_hint",
                            F.sha2(F.col("content"), 256).alias("checksum"),
                            F.length("content").cast("long").alias("filesize"))
-    log = st._read_or_empty(spark, st.log_path(store), LOG_SCHEMA)
+    log = st.read_or_empty(spark, st.log_path(store), LOG_SCHEMA)
     done = log.select("path")
     prints = prints.join(done, "path", "left_anti")
     seed = st.read_seed(spark, store).select("checksum").distinct().withColumn("known", F.lit(True))
@@ -136,12 +136,12 @@ def import_files(spark: SparkSession, landed: DataFrame, store: str) -> DataFram
     'failed'), row_count and error. Running it again imports nothing twice.
     """
     import_batch(spark, landed, store)
-    log = st._read_or_empty(spark, st.log_path(store), LOG_SCHEMA)
+    log = st.read_or_empty(spark, st.log_path(store), LOG_SCHEMA)
     return log.join(landed.select("path"), "path", "left_semi").select("path", "checksum", "status", "row_count",
                                                                       "error")
 
 
 def import_log(spark: SparkSession, store: str) -> DataFrame:
     """Every landing processed by the store so far, with its status."""
-    return st._read_or_empty(spark, st.log_path(store), LOG_SCHEMA).select(
+    return st.read_or_empty(spark, st.log_path(store), LOG_SCHEMA).select(
         "path", "checksum", "status", "row_count", "error")
