@@ -27,7 +27,7 @@ def _sum_cost(name: str = "cost") -> Column:
     return F.sum("cost_amount").alias(name)
 
 
-def _dated(costs: DataFrame) -> DataFrame:
+def dated_rows(costs: DataFrame) -> DataFrame:
     return costs.where(F.col("usage_date").isNotNull())
 
 
@@ -38,7 +38,7 @@ def _month_order(month: Column) -> list[Column]:
 
 def daily_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact total per usage date present (per key); undated rows give no row."""
-    return _dated(costs).groupBy(*keys, "usage_date").agg(_sum_cost())
+    return dated_rows(costs).groupBy(*keys, "usage_date").agg(_sum_cost())
 
 
 def service_totals(costs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -100,7 +100,7 @@ def monthly_evolution(costs: DataFrame, services: Sequence[str] | None = None,
     row expands its own calendar with a generator, so no cross join is
     planned; the grid is series x months of sums.
     """
-    dated = _dated(costs)
+    dated = dated_rows(costs)
     lo, hi = month_calendar_bounds(dated)
     if series_col is not None:
         series = F.col(series_col)
@@ -126,7 +126,7 @@ def service_stats(costs: DataFrame, services: Sequence[str] | None = None) -> Da
 
     Computed by arithmetic on per-(date, service) sums: the grid itself is never built.
     """
-    dated = _dated(costs)
+    dated = dated_rows(costs)
     n = dated.select(F.countDistinct("usage_date")).scalar()
     rows = filter_services(dated, services)
     daily = rows.groupBy("usage_date", "service_name").agg(_sum_cost("day_cost"))
@@ -281,7 +281,7 @@ def service_monthly_series(costs: DataFrame, service: str | None = None) -> Data
                                                                F.col("service_name")))).scalar()
     else:
         name = F.lit(service)
-    rows = _dated(costs).where(F.col("service_name") == name)
+    rows = dated_rows(costs).where(F.col("service_name") == name)
     sums = rows.groupBy("month").agg(_sum_cost("exact")).where(F.col("exact") > 0)
     return sums.select("month", money("exact").alias("cost")).orderBy("month")
 
