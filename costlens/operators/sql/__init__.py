@@ -17,6 +17,11 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def canonical_prefix() -> str:
+    """The ``canonical`` rows CTE that query bodies over cost rows continue."""
+    return _read("canonical_rows").rstrip() + "\n"
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for ``name``."""
     body = _read(name)

@@ -23,3 +23,16 @@ def test_matches_reference_sql(spark, request, name, tables):
     job = JOB_FOR.get(name) or getattr(jobs, name)
     df = job(spark, tables_dir)
     assert_same_rows(df.collect(), df.columns, duck_rows(tables_dir, SQL[name]))
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_sentence_reports_match_sql_without_their_text(spark, request, tables):
+    from costlens.operators.anomalies import EXPLAINED_TOTAL_ANOMALIES_SQL
+    from costlens.operators.insights import INSIGHT_FACTS_SQL
+    from costlens.operators.sql import canonical_prefix
+
+    tables_dir = request.getfixturevalue(tables)
+    for job, sql, text in ((jobs.cost_insights, INSIGHT_FACTS_SQL, "text"),
+                           (jobs.explain_anomalies, EXPLAINED_TOTAL_ANOMALIES_SQL, "explanation")):
+        df = job(spark, tables_dir).drop(text)
+        assert_same_rows(df.collect(), df.columns, duck_rows(tables_dir, canonical_prefix() + sql))
