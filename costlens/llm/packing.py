@@ -143,8 +143,11 @@ def bpe_encoder(rank_file: str):
         data, bounds = block.data, block.bounds
         spaces = np.flatnonzero(data[:-1] == 0x20)
         leading = spaces[~MAYBE_SPACE[data[spaces + 1]]]
-        leading = leading[~np.isin(leading + 1, bounds)]  # a text's last byte leads nothing
-        starts = np.unique(np.concatenate((bounds[:-1][bounds[:-1] < bounds[1:]], leading)))
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        begins[leading] = True
+        begins[np.maximum(bounds - 1, 0)] = False  # a text's last byte leads nothing
+        begins[bounds[:-1]] = True
+        starts = np.flatnonzero(begins[:-1])
         ends = np.append(starts[1:], len(data))
         _, first, which = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
 
@@ -182,7 +185,7 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, end_id: in
         encode, end = bpe_encoder(rank_file), np.array([end_id], dtype="<u4").tobytes()
         for texts in batches:
             out = []
-            for block in text_blocks(texts, 1 << 23):
+            for block in text_blocks(texts, 1 << 22):
                 ids, bounds = encode(block)
                 for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
                     own, count = ids[a:b].tobytes() + end, b - a + 1

@@ -62,7 +62,8 @@ def sparse_suffixes(rule: Passages):
                 len(grams) - rule.window + 1)
             # A window counts if its last gram ends in the text that it starts in.
             text_end = np.repeat(owned[1:], count)[: len(lowest)]
-            chosen = np.unique(lowest[np.arange(len(lowest)) + rule.window + GRAM - 1 <= text_end])
+            lowest = lowest[np.arange(len(lowest)) + rule.window + GRAM - 1 <= text_end]
+            chosen = lowest[np.diff(lowest, prepend=-1) != 0]  # the lowest of equal ones is the first, so they ascend
         owner = np.searchsorted(owned, chosen, side="right") - 1
         fits = chosen + rule.compared <= owned[owner + 1]
         chosen, owner = chosen[fits], owner[fits]

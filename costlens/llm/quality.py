@@ -49,7 +49,9 @@ def block_statistics(block: TextBlock) -> np.ndarray:
     keys = windows[whole] ^ salt[word_text[whole]]
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
-    repeated = np.union1d(whole[order[1:][same]], whole[order[:-1][same]])
+    found = np.zeros(len(words), dtype=bool)
+    found[whole[order[1:][same]]] = found[whole[order[:-1][same]]] = True
+    repeated = np.flatnonzero(found)
     change = np.zeros(len(words) + REPEAT_WINDOW + 1, dtype=np.int64)
     np.add.at(change, repeated, 1)
     np.add.at(change, repeated + REPEAT_WINDOW, -1)

@@ -41,9 +41,12 @@ def powers(base: int, count: int) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each pair of bounds."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(BASE, len(values))[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), len(values) + 1)[starts])
+    table, sums = powers(BASE, len(values) + 1), np.zeros(len(values) + 1, dtype=np.uint64)
+    np.multiply(values, table[:-1], out=sums[1:])
+    np.cumsum(sums[1:], out=sums[1:])
+    # Shifting each span to the end of the table, and all back by its length, leaves no trace of where a span starts.
+    back = np.uint64(pow(BASE, -len(values), 2**64))
+    return mixed((sums[ends] - sums[starts]) * table[len(values) - starts] * back)
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
