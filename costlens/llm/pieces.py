@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from costlens.llm.textblock import TextBlock, range_places, text_blocks
+from costlens.llm.textblock import TextBlock, byte_table, range_places, text_blocks
 
 SPACE_MARK = "▁"
+NO_START_AFTER = byte_table((0x20, 0x81))
 UNKNOWN_PENALTY = 10.0  # below the lowest score, as SentencePiece has it
 
 
@@ -92,6 +93,8 @@ class PieceModel:
                 continue
             fits = apart.get(key := (before + 1 << 24) + i)
             if fits is None:
+                if len(apart) >= 500_000:
+                    apart.clear()
                 fits = apart[key] = self.stay_apart(before, i)
             if fits:
                 came[last + 1], size[last + 1] = i, length
@@ -148,11 +151,11 @@ def block_encoder(model: PieceModel, keep: int = 300_000):
         data, bounds = block.data, block.bounds
         spaces = np.flatnonzero(data == 0x20)
         # A run of spaces stays whole; 0x81 may end a mark that stands in the text itself.
-        spaces = spaces[(spaces > 0) & ~np.isin(data[spaces - 1], (0x20, 0x81))]
-        opening = bounds[:-1][bounds[:-1] < bounds[1:]]
-        starts = np.union1d(opening, spaces)
-        ends = np.append(starts[1:], len(data))
-        opens = np.isin(starts, opening)
+        begins, opening = np.zeros(len(data) + 1, dtype=bool), np.zeros(len(data) + 1, dtype=bool)
+        begins[spaces[~NO_START_AFTER[data[spaces - 1]]]] = True
+        begins[bounds[:-1]] = opening[bounds[:-1]] = True
+        starts = np.flatnonzero(begins[:-1])
+        ends, opens = np.append(starts[1:], len(data)), opening[starts]
         keys = block.hashes(starts, ends) ^ opens.astype(np.uint64)
         _, first, which = np.unique(keys, return_index=True, return_inverse=True)
         raw = data.tobytes()
@@ -175,7 +178,7 @@ def with_piece_ids(docs: DataFrame, model_file: str, text: str = "text", ids: st
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = block_encoder(PieceModel(model_bytes))
         for texts in batches:
-            parts = [encode(block) for block in text_blocks(texts, 1 << 23)]
+            parts = [encode(block) for block in text_blocks(texts, 1 << 22)]
             lengths = np.concatenate([np.diff(bounds) for _, bounds in parts]) if parts else np.zeros(0, dtype=np.int64)
             values = np.concatenate([values for values, _ in parts]) if parts else np.zeros(0, dtype=np.int32)
             yield pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(lengths))).astype(np.int32), pa.array(values))
@@ -192,6 +195,7 @@ def with_decoded_text(rows: DataFrame, model_file: str, ids: str = "piece_ids",
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = PieceModel(model_bytes)
         for lists in batches:
-            yield pa.array([model.decode(row or []) for row in lists.to_pylist()], pa.string())
+            values, bounds = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+            yield pa.array([model.decode(values[a:b].tolist()) for a, b in zip(bounds, bounds[1:])], pa.string())
 
     return rows.withColumn(text, decoded(F.col(ids)))
