@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.operators import aggregates as agg
 from costlens.operators import anomalies as anom
+from costlens.operators import billing_history
 from costlens.operators import filters as flt
 from costlens.operators import forecast as fc
 from costlens.operators import insights as ins
@@ -24,7 +25,7 @@ from costlens.operators.canonical import categorize_services, normalize_cost_lin
 from costlens.operators.reshape import long_to_wide
 from costlens.plans import ingest, reports
 from costlens.session import checkpointed, fresh_dir, read_table
-from costlens.sources import landing, layouts, legacy, store
+from costlens.sources import aliased, landing, layouts, legacy, store
 from costlens.streaming.landing import landing_results, start_landing_import
 from costlens.streaming.monthly_totals import read_monthly_totals, start_monthly_totals
 
@@ -392,6 +393,24 @@ def normalize_generic(spark, tables_dir) -> DataFrame:
     return layouts.normalize_generic(*_landed_records(spark, tables_dir))
 
 
+def normalize_aliased_exports(spark, tables_dir) -> DataFrame:
+    """Exports with provider-specific headers as canonical rows that keep account, region, currency and tags."""
+    landed, records = _landed_records(spark, tables_dir)
+    return aliased.normalize_aliased(records, layouts.detect_providers(landed, records))
+
+
+def latest_cost_lines(spark, tables_dir) -> DataFrame:
+    return billing_history.latest_cost_lines(read_table(spark, tables_dir, "cost_lines"))
+
+
+def monthly_costs_usd(spark, tables_dir) -> DataFrame:
+    return billing_history.monthly_costs_usd(canonical_costs(spark, tables_dir), read_table(spark, tables_dir, "exchange_rates"))
+
+
+def import_history(spark, tables_dir) -> DataFrame:
+    return billing_history.import_history(read_table(spark, tables_dir, "import_log"), landed_files(spark, tables_dir))
+
+
 def wide_to_long(spark, tables_dir) -> DataFrame:
     return layouts.wide_to_long(*_landed_records(spark, tables_dir))
 

@@ -96,12 +96,11 @@ def monthly_evolution(costs: DataFrame, services: Sequence[str] | None = None,
     Without a list, one series 'total'; with a list, one series per listed
     service that occurs; ``series_col`` makes one series per value of that
     column; with ``keys`` every key has its own series. The calendar runs
-    from the first to the last dated month of the whole input. Each series
-    row expands its own calendar with a generator, so no cross join is
-    planned; the grid is series x months of sums.
+    from the first to the last dated month of the whole input, or of each key.
+    A series' sums are put into one map, bounded by the months there are, and
+    its calendar is read from that, so the lines are summed only once.
     """
     dated = dated_rows(costs)
-    lo, hi = month_calendar_bounds(dated)
     if series_col is not None:
         series = F.col(series_col)
         rows = dated
@@ -113,12 +112,19 @@ def monthly_evolution(costs: DataFrame, services: Sequence[str] | None = None,
         rows = dated
     sparse = rows.groupBy(*keys, series.alias("series"), F.trunc("usage_date", "month").alias("month_start")).agg(
         _sum_cost("sparse_cost"))
-    names = sparse.select(*keys, "series").distinct()
-    grid = names.select(*keys, "series",
-                        F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    dense = grid.join(sparse, [*keys, "series", "month_start"], "left")
-    return dense.select(*keys, "series", F.last_day("month_start").alias("month_end"),
-                        F.coalesce(F.col("sparse_cost"), _zero()).alias("cost"))
+    dense = sparse.groupBy(*keys, "series").agg(F.map_from_entries(F.collect_list(F.struct(
+        "month_start", F.coalesce("sparse_cost", _zero())))).alias("sums"))
+    if keys:
+        spans = dated.groupBy(*keys).agg(F.trunc(F.min("usage_date"), "month").alias("lo"),
+                                         F.trunc(F.max("usage_date"), "month").alias("hi"))
+        same = [F.col(f"d.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+        dense = dense.alias("d").join(spans.alias("s"), same).select("d.*", "s.lo", "s.hi")
+    else:
+        lo, hi = month_calendar_bounds(dated)
+        dense = dense.withColumns({"lo": lo, "hi": hi})
+    months = dense.select(*keys, "series", "sums", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    return months.select(*keys, "series", F.last_day("month_start").alias("month_end"),
+                         F.coalesce(F.element_at("sums", F.col("month_start")), _zero()).alias("cost"))
 
 
 def service_stats(costs: DataFrame, services: Sequence[str] | None = None) -> DataFrame:

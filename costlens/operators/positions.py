@@ -6,10 +6,8 @@ this instead: range-partition and sort the rows across many tasks, count the
 rows of each partition (one small row per partition), turn the counts into
 offsets, and add each row's index inside its sorted partition.
 
-The counting branch reads only the sort keys. Both branches range-partition
-the same input with the same explicit partition count; Spark samples each
-input split with a fixed per-split seed, so both compute the same bounds and
-send every row to the same partition number.
+The sorted rows are stored once with their partition and index. Sorting twice,
+for the counts and for the rows, could cut the ranges differently.
 """
 
 from __future__ import annotations
@@ -19,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.session import checkpointed
+
 _PID = "__pid"
 _LOCAL = "__local"
 
@@ -32,11 +32,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from re-coalescing
-    # this exchange, so both readers of it see the same partitions.
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn(_PID, F.spark_partition_id())
     ordered = ordered.withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+    ordered = checkpointed(ordered)
     counts = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a proven bound, so the offsets are broadcast.
     offsets = counts.select(

@@ -23,6 +23,9 @@ YEAR_PATTERN = r"(?<![\p{L}\p{N}_])(20\d{2})(?![\p{L}\p{N}_])"
 COUNT_PATTERN = r"(\d+)\s*(meses|mês)"
 
 
+MONTHS_OF_ALL_DATES = 12 * 2000  # a window this long holds every date
+
+
 def _any(text: Column, words) -> Column:
     test = None
     for word in words:
@@ -51,10 +54,11 @@ def classify_questions(questions: DataFrame) -> DataFrame:
     count_text = F.regexp_extract(q, COUNT_PATTERN, 1)
     trailing = F.when(
         (intent == "most_expensive") & _any(q, RECENT_WORDS),
-        F.coalesce(F.when(count_text != "", count_text.cast("int")), F.lit(DEFAULT_TRAILING_MONTHS)))
+        F.when(count_text == "", F.lit(DEFAULT_TRAILING_MONTHS)).otherwise(
+            F.coalesce(count_text.try_cast("int"), F.lit(2**31 - 1))))  # a number too large for months means all of them
     return questions.select(
         F.col("question_id"), intent.alias("intent"), month_num.cast("int").alias("month_num"),
-        F.when(year_text != "", year_text.cast("int")).alias("year"), trailing.cast("int").alias("trailing_months"))
+        year_text.try_cast("int").alias("year"), trailing.cast("int").alias("trailing_months"))
 
 
 def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, summary_top: int = 5) -> DataFrame:
@@ -110,7 +114,7 @@ def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, su
     anchors = days.groupBy("account").agg(F.max("usage_date").alias("anchor"))
     trailing = s.where(F.col("trailing_months").isNotNull()).join(
         anchors.alias("a"), F.col("s.account").eqNullSafe(F.col("a.account")), "left")
-    recent = F.col("d.usage_date") >= F.add_months(F.col("a.anchor"), -F.col("s.trailing_months"))
+    recent = F.col("d.usage_date") >= F.add_months(F.col("a.anchor"), -F.least("s.trailing_months", F.lit(MONTHS_OF_ALL_DATES)))
     svc_trailing = trailing.join(days.alias("d"), same_account & recent).groupBy(
         "s.spec_id", "s.intent", "d.service_name").agg(F.sum("d.cost").alias("exact"),
                                                        F.lit(0).cast("long").alias("active"))

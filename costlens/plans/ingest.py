@@ -27,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from costlens.functions import MONEY, month_label, service_category
 from costlens.operators.positions import with_position
 from costlens.sources import store as st
+from costlens.sources.aliased import alias_columns, aliased_cells, has_cost_columns, normalize_aliased
 from costlens.sources.landing import read_billing_csv
 from costlens.sources.layouts import data_records, file_layouts, normalize_auto
 from costlens.labels import DEFAULT_CURRENCY
@@ -40,6 +41,8 @@ LOG_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 
+DETAILS = ("account_scope", "account_name", "region", "currency", "tags")
+
 # The provider recorded for an import when the file names none.
 DEFAULT_MANIFEST_PROVIDER = "AWS"
 
@@ -48,14 +51,23 @@ def normalized_rows(landed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     """(cost rows, per-file layouts, records) of a set of landed files.
 
     Cost rows are (path, record_no, usage_date, service_name, cost_amount)
-    from whichever layout each file is read as. The parsed records and the
+    from whichever layout each file is read as, and the account, region,
+    currency and tags of their record where the export has them. The parsed records and the
     per-file layouts are materialized once in the shared checkpoint folder,
     since all four layouts read them.
     """
     records = checkpointed(read_billing_csv(landed))
     layouts = checkpointed(file_layouts(landed, records))
+    # An export is a long table if its headers name a date, a service and a
+    # cost column by any alias; only others are read with a column per service.
+    aliased = has_cost_columns(alias_columns(records)).select("path", F.lit(True).alias("aliased"))
+    long_table = F.col("aliased") & (F.coalesce("layout", F.lit("WIDE")) == "WIDE")
+    layouts = layouts.join(aliased, "path", "left").withColumn(
+        "layout", F.when(long_table, F.lit("ALIASED")).otherwise(F.col("layout"))).drop("aliased")
     rows = normalize_auto(landed, records, layouts).drop("layout", "provider")
-    return rows, layouts, records
+    by_alias = normalize_aliased(records, layouts.where("layout = 'ALIASED'")).select(rows.columns)
+    details = aliased_cells(records).select("path", "record_no", *DETAILS)
+    return rows.unionByName(by_alias).join(details, ["path", "record_no"], "left"), layouts, records
 
 
 def _failure_reason(size: Column, n_records: Column, layout: Column) -> Column:
@@ -90,10 +102,10 @@ def import_batch(spark: SparkSession, landed: DataFrame, store: str) -> None:
     costs = rows.join(info, "path").select(
         F.col("record_no").alias("line_id"), F.col("file_name").alias("source_file"), "usage_date",
         month_label(F.col("usage_date")).alias("month"), F.col("provider").alias("cloud_provider"),
-        F.col("file_name").alias("account_scope"), F.lit(None).cast("string").alias("account_name"),
+        F.coalesce("account_scope", "file_name").alias("account_scope"), "account_name",
         "service_name", service_category(F.col("service_name")).alias("service_category"),
-        F.col("cost_amount").cast(MONEY).alias("cost_amount"), F.lit(DEFAULT_CURRENCY).alias("currency"),
-        F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("tags"),
+        F.col("cost_amount").cast(MONEY).alias("cost_amount"), F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"),
+        "region", "tags",
         F.col("checksum").alias("file_id"))
     # The batch's cost rows are frozen once: the store is written from them and
     # the row counts come from them, so the store itself is never re-read.

@@ -17,8 +17,9 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 # One CSV field after a separating comma: a quoted field with doubled quotes
 # inside (running to the end of the record when its closing quote is
 # missing), or anything up to the next comma. Each line is given a leading
-# comma so every field match consumes its separator.
-FIELD_PATTERN = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# comma so every field match consumes its separator. The loops never step back,
+# so a cell may be of any length.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
 
 
 def file_fingerprints(landed: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _as_landed(files: DataFrame, provider_hint: str | None) -> DataFrame:
         F.col("content"))
 
 
-def read_landing_folder(spark, folder: str, pattern: str = "*.csv", provider_hint: str | None = None) -> DataFrame:
+def read_landing_folder(spark, folder: str, pattern: str = "*", provider_hint: str | None = None) -> DataFrame:
     """Billing exports in a folder (searched recursively) as landed-file rows.
 
     Uses Spark's ``binaryFile`` source: one row per file with its path, name,
@@ -112,7 +113,7 @@ def read_landing_folder(spark, folder: str, pattern: str = "*.csv", provider_hin
     return _as_landed(files, provider_hint)
 
 
-def stream_landing_folder(spark, folder: str, pattern: str = "*.csv", provider_hint: str | None = None,
+def stream_landing_folder(spark, folder: str, pattern: str = "*", provider_hint: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as ``read_landing_folder``, as a stream of files as they land."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)

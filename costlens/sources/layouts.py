@@ -150,7 +150,7 @@ def _number(text: Column) -> Column:
     return F.coalesce(F.trim(text).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
-def _plain_number(text: Column) -> Column:
+def plain_number(text: Column) -> Column:
     """A plain decimal ('.' point, no grouping) as an amount; anything else 0."""
     t = F.trim(text)
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
@@ -262,7 +262,7 @@ def normalize_generic(landed: DataFrame, records: DataFrame, layouts: DataFrame
     return rows.select(
         "path", "record_no", date.alias("usage_date"),
         _service(_cell(F.col("service_pos")), UNKNOWN_SERVICE).alias("service_name"),
-        _plain_number(_cell(F.col("total_pos"))).alias("cost_amount"))
+        plain_number(_cell(F.col("total_pos"))).alias("cost_amount"))
 
 
 def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ import re
 import unicodedata
 from decimal import Decimal, InvalidOperation
 
+from costlens.operators.canonical import CANONICAL_ALIASES
+
 MISSING_SERVICE = "Serviço não informado"
 UNKNOWN_SERVICE = "Serviço desconhecido"
 DATE_KW = ("date", "period", "periodo", "competencia", "month", "mes", "billing_period")
@@ -199,6 +201,12 @@ def service(text: str | None, default: str) -> str:
     return default if text is None or sp(text) == "" else text
 
 
+def is_aliased(header: list[str]) -> bool:
+    """Whether header names alone, in any known spelling, give a date, a service and a cost column."""
+    names = {sp(h).lower() for h in header}
+    return all(names & {column, *CANONICAL_ALIASES[column]} for column in ("usage_date", "service_name", "cost_amount"))
+
+
 def analyse(path: str, hint: str | None, content: bytes) -> dict:
     """Everything the rules say about one landed file."""
     recs, enc = records(content)
@@ -206,9 +214,11 @@ def analyse(path: str, hint: str | None, content: bytes) -> dict:
     data = recs[1:]
     out = {"records": [(path, i, enc, r) for i, r in enumerate(recs)], "provider": provider(hint, header),
            "roles": None, "inferred": None, "layout": None, "aws": [], "oci": [], "units": [], "generic": [],
-           "wide": []}
+           "wide": [], "aliased": []}
     if header is None:
         return out
+    if is_aliased(header):
+        out["aliased"] = [(path, i) for i in range(1, len(recs))]
     date_col, service_col, total_col = roles(header)
     out["roles"] = (path, date_col, service_col, total_col)
     if data:
