@@ -62,16 +62,19 @@ def block_statistics(block: TextBlock) -> np.ndarray:
                      block.counts(CAPITALS[data]), block.counts(DIGITS[data]), block.counts(MARKS[data]), different_words])
 
 
-@F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
-def text_statistics(texts: pa.Array) -> pa.Array:
-    """Counts of a whole text's words, lines and characters; all 0 for a null or empty text.
+def text_statistics(text: str = "text") -> Column:
+    """Counts of a whole text's words, lines and characters, as a struct; all 0 for a null or empty text.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in five-word windows found twice or more.
     """
-    parts = [block_statistics(block) for block in text_blocks(texts)]
-    counts = np.concatenate(parts, axis=1) if parts else np.zeros((len(COUNTS), 0))
-    return pa.StructArray.from_arrays([pa.array(row.astype(np.int64)) for row in counts], names=list(COUNTS))
+    @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
+    def counted(texts: pa.Array) -> pa.Array:
+        parts = [block_statistics(block) for block in text_blocks(texts)]
+        counts = np.concatenate(parts, axis=1) if parts else np.zeros((len(COUNTS), 0))
+        return pa.StructArray.from_arrays([pa.array(row.astype(np.int64)) for row in counts], names=list(COUNTS))
+
+    return counted(F.col(text))
 
 
 def ratios() -> dict[str, Column]:
