@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BLOCK_BYTES = 1 << 21
+HASHED_BYTES = 1 << 17
 
 
 def byte_table(members: tuple[int, ...] | range) -> np.ndarray:
@@ -89,8 +90,18 @@ class TextBlock:
         return starts, owner_ends, np.concatenate(([0], np.cumsum(per_text)))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the bytes between each start and end."""
-        return span_hashes(mixed(np.arange(1, 257, dtype=np.uint64))[self.data], starts, ends)
+        """A hash of the bytes between each start and end; both ascend.
+
+        Works on a part of the block at a time: every byte takes several 64-bit
+        numbers meanwhile.
+        """
+        values, found, first = mixed(np.arange(1, 257, dtype=np.uint64)), np.empty(len(starts), dtype=np.uint64), 0
+        while first < len(starts):
+            last = int(np.searchsorted(starts, starts[first] + HASHED_BYTES))
+            begin, end = starts[first], ends[last - 1]
+            found[first:last] = span_hashes(values[self.data[begin:end]], starts[first:last] - begin, ends[first:last] - begin)
+            first = last
+        return found
 
 
 def range_counts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
