@@ -18,6 +18,7 @@ from costlens.functions import SUM_MONEY, money, percent, share_pct
 from costlens.labels import NO_DATE, STANDARD_PROVIDERS
 from costlens.operators.filters import filter_month_year, filter_services
 from costlens.operators.positions import rank_small, with_position
+from costlens.session import checkpointed
 
 def _zero() -> Column:
     return F.lit(0).cast(SUM_MONEY)
@@ -225,27 +226,25 @@ def monthly_trend(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDER
     return sums.select(*keys, "month", *[money(p).alias(p) for p in providers], money(total).alias("total"))
 
 
-def _pivot_long(costs: DataFrame, row_key: str, col_key: str, extra_values: Sequence[str] = ()) -> DataFrame:
+def _filled_grid(costs: DataFrame, row_key: str, col_key: str, extra_values: Sequence[str] = ()) -> DataFrame:
     """Sums for every (row value present, column value present) pair, 0 when absent.
 
-    The column values are few (providers, categories) and are collected as
-    pivot values; the pivot is a single conditional aggregation, melted back
-    to long form with ``unpivot``.
+    The lines are read once, into sums per pair; the column values come from
+    those few sums.
     """
-    present = [r[0] for r in costs.select(col_key).distinct().collect()]
-    values = list(dict.fromkeys([*extra_values, *sorted(v for v in present if v is not None)]))
-    aliases = [f"v{i}" for i in range(len(values))]
-    aggs = [F.coalesce(F.sum(F.when(F.col(col_key) == F.lit(v), F.col("cost_amount"))), _zero()).alias(a)
-            for v, a in zip(values, aliases)]
-    wide = costs.groupBy(row_key).agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(v).alias("stack"), F.col(a).alias("exact")) for v, a in zip(values, aliases)])
-    return wide.select(row_key, F.inline(pairs))
+    sums = checkpointed(costs.groupBy(row_key, col_key).agg(_sum_cost("exact")))
+    present = F.collect_set(col_key)
+    values = F.array_union(F.array(*map(F.lit, extra_values)), present) if extra_values else present
+    pair = F.when(F.col(col_key).isNotNull(), F.struct(col_key, "exact"))
+    found = sums.groupBy(row_key).agg(F.map_from_entries(F.collect_list(pair)).alias("found"))
+    grid = found.select(row_key, "found", F.explode(sums.select(values).scalar()).alias("stack"))
+    return grid.select(row_key, "stack", F.coalesce(F.try_element_at("found", F.col("stack")), _zero()).alias("exact"))
 
 
 def monthly_stacked(costs: DataFrame, stack_by: str = "cloud") -> DataFrame:
     """Month by category (``stack_by='category'``) or by provider, zero-filled, in long form."""
     col = "service_category" if stack_by == "category" else "cloud_provider"
-    long = _pivot_long(costs, "month", col)
+    long = _filled_grid(costs, "month", col)
     return long.select("month", "stack", money("exact").alias("cost"))
 
 
@@ -264,7 +263,7 @@ def cloud_share(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS,
 
 def category_cloud_matrix(costs: DataFrame, providers: Sequence[str] = STANDARD_PROVIDERS) -> DataFrame:
     """Category by provider sums in long form; the standard providers always appear."""
-    long = _pivot_long(costs, "service_category", "cloud_provider", providers)
+    long = _filled_grid(costs, "service_category", "cloud_provider", providers)
     return long.select("service_category", F.col("stack").alias("cloud_provider"), money("exact").alias("cost"))
 
 

@@ -28,8 +28,10 @@ def start_monthly_totals(spark: SparkSession, lines_path: str, schema, result_pa
                          available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream: billing-line Parquet files under ``lines_path`` -> monthly totals at ``result_path``.
 
-    ``result_path`` is overwritten with the whole (small) result at every
-    trigger, so readers always see a consistent table.
+    Every trigger adds the whole (small) result as one file in a folder of its
+    own, so readers always find a complete table. Folders of earlier triggers
+    are left for readers that are still at them. A new ``checkpoint`` needs a
+    new ``result_path``.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
@@ -37,7 +39,7 @@ def start_monthly_totals(spark: SparkSession, lines_path: str, schema, result_pa
     lines = reader.parquet(lines_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.withColumn("batch", F.lit(batch_id)).coalesce(1).write.mode("append").partitionBy("batch").parquet(result_path)
 
     writer = (monthly_totals_updates(lines).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -46,5 +48,8 @@ def start_monthly_totals(spark: SparkSession, lines_path: str, schema, result_pa
 
 
 def read_monthly_totals(spark: SparkSession, result_path: str) -> DataFrame:
-    """The published monthly totals, rounded half up to cents."""
-    return spark.read.parquet(result_path).select("month", money("cost").alias("cost"))
+    """The newest published monthly totals, rounded half up to cents."""
+    published = spark.read.parquet(result_path)
+    newest = published.where(F.col("batch") == published.select(F.max("batch")).scalar())
+    # A trigger repeated after a stop publishes the same rows again.
+    return newest.select("month", money("cost").alias("cost")).distinct()
