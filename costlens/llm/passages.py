@@ -1,12 +1,12 @@
 """Repeated passages across documents, by a sparse suffix array.
 
 Only suffixes that start at a minimiser are kept: the word whose five-word
-hash is the smallest of a window. Equal passages hold equal minimisers, so
-every passage of ``min_words`` words that two documents share keeps at least
-one suffix that starts in it and has ``compared`` words of it behind. Sorting
-the suffixes by those words puts equal ones next to each other. Each is then
-compared with its neighbour in the document before and with the first of its
-run, word by word to the left and right.
+hash is the smallest of a window. Equal passages of ``min_words`` words hold
+the same minimiser at the same place, with ``compared`` words of the passage
+from there on. Sorting the suffixes by those words puts equal ones next to each
+other, and only the passages around suffixes that several documents have are
+looked at further. Each of them has a hash of all its words, so its first
+document is found whatever else its neighbours share.
 """
 
 from __future__ import annotations
@@ -20,12 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from costlens.llm.storage import stored
-from costlens.llm.textblock import text_blocks, window_hashes
+from costlens.llm.textblock import span_hashes, text_blocks, window_hashes
 
 GRAM = 5
-SUFFIXES = "key long, doc_id long, text_crc long, position int, around binary"
-MATCHES = ("key long, doc_id long, text_crc long, position int, around binary, "
-           "start int, end int, kept_in long, edge boolean")
+SUFFIXES = "key long, doc_id long, text_crc long, start int, passages array<int>"
 
 
 @dataclass(frozen=True)
@@ -43,42 +41,34 @@ class Passages:
     def compared(self) -> int:
         return self.min_words - self.window + 1
 
-    @property
-    def reach(self) -> int:
-        """Words to look at beyond a suffix's compared ones: further on, the next minimiser takes over."""
-        return self.window - 1
-
 
 def sparse_suffixes(rule: Passages):
-    """Turn texts into their suffixes at minimisers."""
+    """Turn texts into their suffixes at minimisers.
+
+    ``passages`` has a hash of each passage of ``min_words`` words that the
+    minimiser was chosen for. They start at consecutive words, from ``start`` on.
+    """
     def suffixes(ids: np.ndarray, block) -> pa.RecordBatch:
         starts, ends, owned = block.words()
         words = block.hashes(starts, ends)
-        count = np.diff(owned)
-        grams, keys = window_hashes(words, GRAM), window_hashes(words, rule.compared)
-        chosen = np.zeros(0, dtype=np.int64)
-        if len(grams) >= rule.window:
-            lowest = np.lib.stride_tricks.sliding_window_view(grams, rule.window).argmin(axis=1) + np.arange(
-                len(grams) - rule.window + 1)
-            # A window counts if its last gram ends in the text that it starts in.
-            text_end = np.repeat(owned[1:], count)[: len(lowest)]
-            lowest = lowest[np.arange(len(lowest)) + rule.window + GRAM - 1 <= text_end]
-            chosen = lowest[np.diff(lowest, prepend=-1) != 0]  # the lowest of equal ones is the first, so they ascend
-        owner = np.searchsorted(owned, chosen, side="right") - 1
-        fits = chosen + rule.compared <= owned[owner + 1]
-        chosen, owner = chosen[fits], owner[fits]
-        # Two bytes of each word around; 0 stands for no word and equals nothing.
-        near = np.concatenate((-np.arange(1, rule.reach + 1), rule.compared + np.arange(rule.reach)))
-        at = chosen[:, None] + near
-        there = (at >= owned[owner][:, None]) & (at < owned[owner + 1][:, None])
-        short = np.maximum((words >> np.uint64(48)).astype(np.uint16), 1)
-        around = np.where(there, short[np.clip(at, 0, max(len(words) - 1, 0))] if len(words) else 0, 0).astype(np.uint16)
+        hashes = window_hashes(words, rule.min_words)
+        owner = np.repeat(np.arange(len(block)), np.diff(owned))[: len(hashes)]
+        whole = np.flatnonzero(np.arange(len(hashes)) + rule.min_words <= owned[owner + 1])
+        lowest = np.zeros(0, dtype=np.int64)
+        if len(whole):
+            grams = np.lib.stride_tricks.sliding_window_view(window_hashes(words, GRAM), rule.window)
+            lowest = grams[: len(hashes)].argmin(axis=1)[whole] + whole
+        first = np.flatnonzero(np.diff(lowest, prepend=-1))  # the lowest of equal ones is the first, so they ascend
+        chosen, start, owner = lowest[first], whole[first], owner[whole[first]]
         data, bounds = block.data, block.bounds
         crc = np.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.int64)
+        # Half of each hash is enough: passages are only told apart where the suffixes' keys are equal.
+        short = (hashes[whole] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return pa.RecordBatch.from_arrays([
-            pa.array(keys[chosen].view(np.int64)), pa.array(ids[owner]), pa.array(crc[owner]),
-            pa.array((chosen - owned[owner]).astype(np.int32)), binaries(around)],
-            ["key", "doc_id", "text_crc", "position", "around"])
+            pa.array(span_hashes(words, chosen, chosen + rule.compared).view(np.int64)), pa.array(ids[owner]),
+            pa.array(crc[owner]), pa.array((start - owned[owner]).astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(np.append(first, len(whole)).astype(np.int32)), pa.array(short))],
+            ["key", "doc_id", "text_crc", "start", "passages"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,68 +80,28 @@ def sparse_suffixes(rule: Passages):
     return run
 
 
-def binaries(rows: np.ndarray) -> pa.Array:
-    """Each row of a two-dimensional array as one binary value."""
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * (rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
-
-
-def compared_neighbours(rule: Passages):
-    """Compare each suffix of a sorted partition with the first of its run and its neighbour in the document before.
+def shared_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out suffixes of a sorted partition that only one document has.
 
-    The start of a run may lie in an earlier partition. So the first
-    document's suffixes of the partition's first run, and the first suffix of
-    its last run, are also returned as edges, to be compared among themselves.
+    The first and the last run of equal keys may go on in another partition, so
+    they are always kept.
     """
-    names = ["key", "doc_id", "text_crc", "position", "around"]
-
-    def extended(mine: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """How many words in a row are equal, counted from the compared ones outwards."""
-        return np.logical_and.accumulate((mine == other) & (mine != 0), axis=1).sum(axis=1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opening, lead = None, None  # first run's key and document; first suffix of the run at hand, as a table
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch]).select(names)
-            skip = lead.num_rows if lead is not None else 0
-            rows = pa.concat_tables([lead, rows]).combine_chunks() if skip else rows.combine_chunks()
-            key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-            opening = opening or (key[0], doc[0])
-            new = np.concatenate(([True], key[1:] != key[:-1]))
-            head = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-            words = np.frombuffer(b"".join(rows["around"].to_pylist()), dtype=np.uint16).reshape(len(key), -1)
-            later = (doc != doc[head]) & (np.arange(len(key)) >= skip)
-            edge = (key == opening[0]) & (doc == opening[1]) & (np.arange(len(key)) >= skip)
-            at = np.flatnonzero(later)
-            document = np.maximum.accumulate(np.where(new | np.concatenate(([True], doc[1:] != doc[:-1])), np.arange(len(key)), 0))
-            for other in (head[at], document[at] - 1):
-                left = extended(words[at, : rule.reach], words[other, : rule.reach])
-                right = extended(words[at, rule.reach :], words[other, rule.reach :])
-                enough = left + right + rule.compared >= rule.min_words
-                place = rows["position"].to_numpy()[at[enough]]
-                yield result(rows.take(pa.array(at[enough])), place - left[enough],
-                             place + rule.compared + right[enough], doc[head[at[enough]]], False)
-            if edge.any():
-                yield result(rows.take(pa.array(np.flatnonzero(edge))), None, None, None, True)
-            lead = rows.take(pa.array(np.unique([head[-1], len(key) - 1])))
-        lead = lead.slice(0, 1) if lead is not None else None
-        if lead is not None and (lead["key"][0].as_py(), lead["doc_id"][0].as_py()) != opening:
-            yield result(lead, None, None, None, True)
-
-    def result(rows: pa.Table, start, end, kept_in, edge: bool) -> pa.RecordBatch:
-        n = rows.num_rows
-        rows = rows.combine_chunks().to_batches()[0] if n else None
-        columns = [rows[c] for c in names] if n else [pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())]
-        if not edge:
-            columns[4] = pa.nulls(n, pa.binary())
-        columns += [pa.nulls(n, t) if v is None else pa.array(v, t) for v, t in
-                    ((start, pa.int32()), (end, pa.int32()), (kept_in, pa.int64()))]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([edge] * n, pa.bool_())],
-                                          [*names, "start", "end", "kept_in", "edge"])
-
-    return run
+    shared, held = None, []  # a key to keep all suffixes of; the run at hand, while it has one document
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+        key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        shared = key[0] if shared is None else shared
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        last = np.append(first[1:], len(key)) - 1
+        several = (doc[first] != doc[last]) | (key[first] == shared)
+        if several[-1]:
+            shared, held = key[-1], []
+        else:
+            held = rows.slice(first[-1]).to_batches()
+        yield from rows.filter(pa.array(np.repeat(several, last - first + 1))).to_batches()
+    yield from held
 
 
 def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame:
@@ -160,20 +110,23 @@ def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame
     Documents are ordered by doc_id. A passage stays in the first document
     that has it, named by ``kept_in``, and is returned for every later one;
     repetition inside one document is no matter. Overlapping passages of a
-    document are merged. Null texts, texts shorter than the compared length
+    document are merged. Null texts, texts of fewer than ``min_words`` words
     and rows without a doc_id have none; rows that repeat a doc_id and its text
     are one document.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     suffixes = texts.mapInArrow(sparse_suffixes(rule), SUFFIXES)
-    order = ("key", "doc_id", "text_crc", "position")
+    order = ("key", "doc_id", "text_crc", "start")
     # Ranges include the document, so a passage found everywhere is spread over many tasks.
-    compared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                      .mapInArrow(compared_neighbours(rule), MATCHES), "passages")
-    edges = (compared.where("edge").select(*order, "around").distinct().repartition("key")
-             .sortWithinPartitions(*order).mapInArrow(compared_neighbours(rule), MATCHES))
-    found = compared.where("NOT edge").unionByName(edges.where("NOT edge"))
-    return merged(found.select("doc_id", "text_crc", "start", "end", "kept_in").distinct())
+    shared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .mapInArrow(shared_suffixes, SUFFIXES), "passages")
+    places = shared.select("key", "doc_id", "text_crc", "start", F.posexplode("passages").alias("nth", "passage")).select(
+        "key", "passage", "doc_id", "text_crc", (F.col("start") + F.col("nth")).alias("start"))
+    # Stored, so that both sides of the join are dealt out for it alone and a passage found everywhere can be split.
+    first = stored(places.groupBy("key", "passage").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
+                   .where("kept_in < last").drop("last"), "first-passages")
+    found = places.join(first, ["key", "passage"]).where("doc_id > kept_in")
+    return merged(found.select("doc_id", "text_crc", "start", (F.col("start") + rule.min_words).alias("end"), "kept_in").distinct())
 
 
 def merged(spans: DataFrame) -> DataFrame:

@@ -95,6 +95,21 @@ def test_repeated_passages_and_their_removal(docs, texts):
     assert all(left[i] == [w for at, w in enumerate(words(text)) if at not in covered[i]] for i, text, _ in texts)
 
 
+def test_passages_are_found_whatever_else_their_neighbours_share(spark):
+    # Made-up notices that many documents have, each time with one of a few endings.
+    rnd = random.Random(8)
+    notices, endings = [prose(rnd, 45).split() for _ in range(8)], [prose(rnd, 8).split() for _ in range(8)]
+    rows = [(i, " ".join(prose(rnd, 20).split() + notices[i % 8] + rnd.choice(endings) + prose(rnd, 20).split()), "en") for i in range(240)]
+    first, covered = {}, set()
+    for i, text, _ in rows:
+        w = words(text)
+        for at in range(len(w) - 49):
+            if first.setdefault(tuple(w[at : at + 50]), i) != i:
+                covered.update((i, n) for n in range(at, at + 50))
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r["doc_id"], r["start_word"] + n) for r in found for n in range(r["n_words"])} == covered
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     block = "first line\nsecond line\nthird line\nfourth line"
     rows = [(1, block, "a"), (2, "own\n" + block + "\nlast", "b"), (3, "first line\nsecond line", "c"), (4, None, "d"), (5, "\n\n\n\n", "e"), (None, block, "f")]
