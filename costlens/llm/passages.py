@@ -109,10 +109,12 @@ def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame
 
     Documents are ordered by doc_id. A passage stays in the first document
     that has it, named by ``kept_in``, and is returned for every later one;
-    repetition inside one document is no matter. Overlapping passages of a
-    document are merged. Null texts, texts of fewer than ``min_words`` words
-    and rows without a doc_id have none; rows that repeat a doc_id and its text
-    are one document.
+    repetition inside one document is no matter. Passages that follow each
+    other word by word are merged if the same document keeps them, so it holds
+    all ``min_words`` words in a row of each result; results that different
+    documents keep can overlap. Null texts, texts of fewer than ``min_words``
+    words and rows without a doc_id have none; rows that repeat a doc_id and
+    its text are one document.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     suffixes = texts.mapInArrow(sparse_suffixes(rule), SUFFIXES)
@@ -126,22 +128,20 @@ def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame
     first = stored(places.groupBy("key", "passage").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last"))
                    .where("kept_in < last").drop("last"), "first-passages")
     found = places.join(first, ["key", "passage"]).where("doc_id > kept_in")
-    return merged(found.select("doc_id", "text_crc", "start", (F.col("start") + rule.min_words).alias("end"), "kept_in").distinct())
+    return merged(found, rule.min_words)
 
 
-def merged(spans: DataFrame) -> DataFrame:
-    """Join overlapping and touching spans of each document."""
-    within = Window.partitionBy("doc_id", "text_crc").orderBy("start", "end")
-    before = F.max("end").over(within.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("opens", F.when(F.col("start") <= before, 0).otherwise(1))
-    spans = spans.withColumn("island", F.sum("opens").over(within.rowsBetween(Window.unboundedPreceding, 0)))
-    return spans.groupBy("doc_id", "text_crc", "island").agg(
-        F.min("start").alias("start_word"), (F.max("end") - F.min("start")).alias("n_words"),
-        F.min("kept_in").alias("kept_in")).drop("island")
+def merged(places: DataFrame, min_words: int) -> DataFrame:
+    """Join passages of ``min_words`` words that start at consecutive words and are kept in the same document."""
+    within = Window.partitionBy("doc_id", "text_crc", "kept_in").orderBy("start")
+    runs = places.withColumn("run", F.col("start") - F.dense_rank().over(within))
+    return runs.groupBy("doc_id", "text_crc", "kept_in", "run").agg(
+        F.min("start").alias("start_word"), (F.max("start") - F.min("start") + min_words).alias("n_words")).select(
+        "doc_id", "text_crc", "start_word", "n_words", "kept_in")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the given passages cut from ``text``, together with the white space behind them."""
+    """``docs`` with the given passages cut from ``text``, together with the white space behind them; they may overlap."""
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out, spans = [], spans.to_pylist()
@@ -153,7 +153,7 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 kept, at = [], base
                 for span in sorted(spans[len(out)] or [], key=lambda s: s["start_word"]):
                     kept.append(block.data[at : places[span["start_word"]]].tobytes())
-                    at = places[span["start_word"] + span["n_words"]]
+                    at = max(at, places[span["start_word"] + span["n_words"]])
                 out.append((b"".join(kept) + block.data[at:end].tobytes()).decode())
         return pa.array(out, pa.string())
 

@@ -110,6 +110,18 @@ def test_passages_are_found_whatever_else_their_neighbours_share(spark):
     assert {(r["doc_id"], r["start_word"] + n) for r in found for n in range(r["n_words"])} == covered
 
 
+def test_passages_name_the_document_that_keeps_them(spark):
+    w = prose(random.Random(9), 300).split()
+    rows = [(1, " ".join(w[:60]), "en"), (2, " ".join(w[60:130]), "en"), (3, " ".join(w[:130]), "en"),
+            (4, " ".join(w[200:260]), "en"), (5, " ".join(w[210:300]), "en"), (6, " ".join(w[200:]), "en")]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = passages.repeated_passages(docs)
+    assert sorted((r["doc_id"], r["start_word"], r["n_words"], r["kept_in"]) for r in found.collect()) == [
+        (3, 0, 60, 1), (3, 60, 70, 2), (5, 0, 50, 4), (6, 0, 60, 4), (6, 11, 89, 5)]
+    left = {r["doc_id"]: r["text"] for r in passages.without_passages(docs, found).collect()}
+    assert left == {1: rows[0][1], 2: rows[1][1], 3: "", 4: rows[3][1], 5: " ".join(w[260:]), 6: ""}
+
+
 def test_repeated_lines_keep_their_first_place(spark):
     block = "first line\nsecond line\nthird line\nfourth line"
     rows = [(1, block, "a"), (2, "own\n" + block + "\nlast", "b"), (3, "first line\nsecond line", "c"), (4, None, "d"), (5, "\n\n\n\n", "e"), (None, block, "f")]
