@@ -1,4 +1,4 @@
-"""Removal of repeated lines, found as overlapping windows of three lines."""
+"""Removal of repeated lines, found as overlapping windows of three lines that hold a word."""
 
 from __future__ import annotations
 
@@ -6,25 +6,30 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def line_windows(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_crc, line, h1, h2): two hashes of every three consecutive lines that hold a word.
+    """(doc_id, text_crc, line, last_line, h1, h2): two hashes of every three lines in a row that hold a word.
 
+    Blank lines between them are passed over, so a heading between two blank
+    lines is no window of its own. ``line`` and ``last_line`` count all lines.
     ``text_crc`` tells apart texts that share a doc_id. The hashes start from
     different values, so together they act as one of 128 bits.
     """
-    lines = F.split("text", "\n", -1)
-    rows = docs.select("doc_id", F.crc32("text").alias("text_crc"), F.posexplode(F.arrays_zip(
-        lines.alias("a"), F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("b"),
-        F.slice(lines, 3, F.greatest(F.size(lines) - 2, F.lit(0))).alias("c"))).alias("line", "w"))
-    return (rows.where("w.c IS NOT NULL").where(F.concat("w.a", "w.b", "w.c").rlike(r"[^\x20\x09-\x0D]"))
-            .select("doc_id", "text_crc", "line", F.xxhash64(F.lit(1), "w.a", "w.b", "w.c").alias("h1"),
-                    F.xxhash64(F.lit(2), "w.a", "w.b", "w.c").alias("h2")))
+    numbered = F.transform(F.split("text", "\n", -1), lambda x, i: F.struct(i.alias("at"), x.alias("text")))
+    filled = docs.select("doc_id", F.crc32("text").alias("text_crc"), F.filter(
+        numbered, lambda x: x["text"].rlike(r"[^\x20\x09-\x0D]")).alias("a"))
+    rows = filled.select("doc_id", "text_crc", F.explode(F.arrays_zip(
+        "a", F.slice("a", 2, F.greatest(F.size("a") - 1, F.lit(0))).alias("b"),
+        F.slice("a", 3, F.greatest(F.size("a") - 2, F.lit(0))).alias("c"))).alias("w"))
+    texts = ("w.a.text", "w.b.text", "w.c.text")
+    return rows.where("w.c IS NOT NULL").select(
+        "doc_id", "text_crc", F.col("w.a.at").alias("line"), F.col("w.c.at").alias("last_line"),
+        F.xxhash64(F.lit(1), *texts).alias("h1"), F.xxhash64(F.lit(2), *texts).alias("h2"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_crc, lines): zero-based numbers of the lines that a later occurrence of a window covers.
 
     Occurrences are ordered by doc_id and line. The first one of every window
-    is counted out; the rest cover their three lines.
+    is counted out; the rest cover their three lines and the blank ones between.
     """
     windows = line_windows(docs)
     place = F.struct("doc_id", "text_crc", "line")
@@ -32,17 +37,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     first = (windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("h1", "h2", "first"))
     later = windows.join(first, ["h1", "h2"]).where(place > F.col("first"))
-    return (later.groupBy("doc_id", "text_crc").agg(F.collect_set("line").alias("starts"))
+    return (later.groupBy("doc_id", "text_crc").agg(F.collect_set(F.struct("line", "last_line")).alias("places"))
             .select("doc_id", "text_crc", F.array_distinct(F.flatten(F.transform(
-                "starts", lambda i: F.array(i, i + 1, i + 2)))).alias("lines")))
+                "places", lambda w: F.sequence(w["line"], w["last_line"])))).alias("lines")))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and the columns ``n_lines`` and ``n_removed``.
 
-    Every line keeps its first occurrence. Texts of fewer than three lines
-    have no window and stay as they are, as do null texts and rows without a
-    doc_id. Rows that repeat a doc_id and its text count as one document and
+    Every line keeps its first occurrence. Texts of fewer than three lines that
+    hold a word have no window and stay as they are, as do null texts and rows
+    without a doc_id. Rows that repeat a doc_id and its text count as one document and
     all get the same text. Columns named ``n_lines`` or ``n_removed`` are
     replaced; others pass through.
     """

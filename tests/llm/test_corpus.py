@@ -130,6 +130,13 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got == {1: (block, 0), 2: ("own\nlast", 4), 3: (rows[2][1], 0), 4: (None, 0), 5: ("\n\n\n\n", 0), None: (block, 0)}
 
 
+def test_blank_lines_neither_make_nor_hide_a_repeated_window(spark):
+    rows = [(1, "alpha\n\nNotes\n\nbeta", "en"), (2, "gamma\n\nNotes\n\ndelta", "en"),
+            (3, "one\n\ntwo\nthree\nfour", "en"), (4, "own\n\none\ntwo\n \n\nthree\n\nlast", "en")]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (rows[1][1], 0), 3: (rows[2][1], 0), 4: ("own\n\n\nlast", 5)}
+
+
 def test_packing_fills_sequences_and_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 
