@@ -20,6 +20,7 @@ from costlens.operators import insights as ins
 from costlens.operators import questions as qs
 from costlens.operators import ranking as rk
 from costlens.operators import recommend as rec
+from costlens.operators import tags
 from costlens.operators import trends as tr
 from costlens.operators.canonical import categorize_services, normalize_cost_lines, read_canonical, write_canonical
 from costlens.operators.reshape import long_to_wide
@@ -411,6 +412,18 @@ def import_history(spark, tables_dir) -> DataFrame:
     return billing_history.import_history(read_table(spark, tables_dir, "import_log"), landed_files(spark, tables_dir))
 
 
+def imported_costs_report(spark, tables_dir) -> DataFrame:
+    """Import the landed exports, then report on them and on all earlier imports together."""
+    path = _seeded_store(spark, tables_dir)
+    ingest.import_batch(spark, landed_files(spark, tables_dir), path)
+    return billing_history.imported_costs_report(
+        store.registered_costs(spark, path, read_table(spark, tables_dir, "legacy_costs")))
+
+
+def costs_by_tag(spark, tables_dir, tag_key: str = "team") -> DataFrame:
+    return tags.costs_by_tag(canonical_costs(spark, tables_dir), tag_key)
+
+
 def wide_to_long(spark, tables_dir) -> DataFrame:
     return layouts.wide_to_long(*_landed_records(spark, tables_dir))
 

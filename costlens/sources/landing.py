@@ -10,6 +10,9 @@ driver, and one file's records are spread over tasks once exploded.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
@@ -94,30 +97,37 @@ BINARY_FILE_SCHEMA = StructType([
 ])
 
 
+# The most bytes that one row can hold.
+MAX_ROW_BYTES = 2**31 - 1
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Spark's readers take for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def _as_landed(files: DataFrame, provider_hint: str | None) -> DataFrame:
     return files.select(
         F.col("path"), F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("landed_at"), F.lit(provider_hint).cast("string").alias("provider_hint"),
-        F.col("content"))
+        F.col("length").alias("filesize"), F.col("_metadata.file_path").alias("uri"), F.col("content"))
 
 
-def read_landing_folder(spark, folder: str, pattern: str = "*", provider_hint: str | None = None) -> DataFrame:
-    """Billing exports in a folder (searched recursively) as landed-file rows.
+def read_landing_folder(spark, folder: str | Sequence[str], pattern: str = "*", provider_hint: str | None = None) -> DataFrame:
+    """Files in a folder (searched recursively), or of the given paths, as landed-file rows.
 
     Uses Spark's ``binaryFile`` source: one row per file with its path, name,
-    modification time as landing time and raw bytes. Files larger than 2 GiB
-    cannot be held in one row; split them before they land.
+    modification time as landing time, size and raw bytes. Files above
+    ``MAX_ROW_BYTES`` can be listed, but asking for their ``content`` fails;
+    ``costlens.plans.ingest.import_folder`` reads those line by line.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder))
     return _as_landed(files, provider_hint)
 
 
-def stream_landing_folder(spark, folder: str, pattern: str = "*", provider_hint: str | None = None,
-                          files_per_trigger: int | None = None) -> DataFrame:
-    """The same rows as ``read_landing_folder``, as a stream of files as they land."""
+def stream_landed_names(spark, folder: str, pattern: str = "*", files_per_trigger: int = 1000) -> DataFrame:
+    """The paths of files in a folder, as a stream of files as they land."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)
-              .option("recursiveFileLookup", "true"))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return _as_landed(reader.load(folder), provider_hint)
+              .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", int(files_per_trigger)))
+    return reader.load(folder).select("path")

@@ -9,18 +9,24 @@ picked by position with ``element_at``, so no layout ever needs a Python
 parser or a per-file driver loop.
 
 Layouts, tried in order: OCI usage reports, AWS cost-explorer exports,
-long generic exports (date, service and total columns) and wide exports
-(one column per service).
+long generic exports (date, service and cost columns, found by role keywords,
+by value or by any known alias of their names) and wide exports (one column
+per service). Where a header names an account, region, currency or tags, the
+normalizers can pass those cells on with each cost row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions import MONEY, slug
-from costlens.functions.dates import DAY_FIRST, ISO_DAY, ISO_MONTH, MONTH_YEAR, is_date_text, parse_date_text
+from costlens.functions.dates import (DAY_FIRST, ISO_DAY, ISO_MONTH, MONTH_FIRST, MONTH_YEAR, is_date_text,
+                                      parse_date_text)
 from costlens.labels import MISSING_SERVICE, UNKNOWN_SERVICE
+from costlens.operators.canonical import CANONICAL_ALIASES
 
 OCI_REQUIRED = ("lineitem/intervalusagestart", "product/service")
 AWS_REQUIRED = ("start", "end", "service", "amount")
@@ -37,6 +43,13 @@ EXACT_TOTAL = "Custos totais($)"
 
 PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
+# Canonical columns that an export must name to be read as a long table by its aliases.
+NEEDED = ("usage_date", "service_name", "cost_amount")
+# Canonical columns that a cost row may carry besides its date, service and amount.
+DETAILS = ("account_scope", "account_name", "region", "currency", "tags")
+# How aliased date columns are written.
+ALIASED_DATES = (ISO_DAY, ISO_MONTH, MONTH_FIRST, DAY_FIRST)
+
 # OCI consumed-quantity conversions.
 MS_PER_HOUR = 3.6e6
 GB_MS_PER_GB_MONTH = 2.592e9
@@ -64,6 +77,19 @@ def _has_all(arr: Column, names) -> Column:
     return F.size(F.array_except(F.array(*[F.lit(n) for n in names]), arr)) == 0
 
 
+def canonical_positions(header: Column) -> Column:
+    """The 1-based position of the header that each canonical column is read from, as a struct; null where there is none."""
+    names = _lowered(header)
+    return F.struct(*[F.coalesce(*[
+        F.nullif(F.array_position(names, alias), F.lit(0).cast("long")) for alias in (column, *aliases)]).cast("int").alias(column)
+        for column, aliases in CANONICAL_ALIASES.items()])
+
+
+def has_cost_columns(named: Column) -> Column:
+    """Whether ``canonical_positions`` found a date, a service and a cost column."""
+    return named["usage_date"].isNotNull() & named["service_name"].isNotNull() & named["cost_amount"].isNotNull()
+
+
 def detect_providers(landed: DataFrame, records: DataFrame) -> DataFrame:
     """Provider of every landed file: the uploader's hint when given, else OCI, AWS or GENERIC by headers."""
     hint = F.upper(F.trim(F.col("provider_hint")))
@@ -145,6 +171,11 @@ def _cell(pos: Column) -> Column:
     return F.when(pos.isNotNull() & (pos <= F.size("cells")), F.element_at(F.col("cells"), pos))
 
 
+def named_cell(position: Column) -> Column:
+    """The trimmed text of a cell; null where it is blank, missing, or the export has no such column."""
+    return F.nullif(F.trim(_cell(position)), F.lit(""))
+
+
 def _number(text: Column) -> Column:
     """A decimal amount, 0 when empty or unreadable."""
     return F.coalesce(F.trim(text).try_cast(MONEY), F.lit(0).cast(MONEY))
@@ -164,6 +195,8 @@ def file_layouts(landed: DataFrame, records: DataFrame) -> DataFrame:
     """Per file: provider, header positions and roles, and the layout it is read as.
 
     ``layout`` is 'OCI', 'AWS', 'LONG', 'WIDE' or null (no usable layout).
+    ``aliased`` marks long tables whose columns were found only by an alias of
+    their names; reading those as wide tables would turn account ids into costs.
     """
     providers = detect_providers(landed, records)
     roles = detect_column_roles(records)
@@ -177,7 +210,7 @@ def file_layouts(landed: DataFrame, records: DataFrame) -> DataFrame:
         _position(hs, "usage/consumedQuantityUnits").alias("oci_units"),
         _position(hs, "usage/consumedQuantityMeasure").alias("oci_measure"),
         _position(hs, "Start").alias("aws_start"), _position(hs, "Service").alias("aws_service"),
-        _position(hs, "Amount").alias("aws_amount"))
+        _position(hs, "Amount").alias("aws_amount"), canonical_positions(hs).alias("named"))
     is_oci = (F.col("provider") == "OCI") & F.col("oci_start").isNotNull() & F.col("oci_service").isNotNull()
     is_aws = (~is_oci & (F.col("provider") == "AWS") & F.col("aws_start").isNotNull()
               & F.col("aws_service").isNotNull() & F.col("aws_amount").isNotNull())
@@ -199,14 +232,20 @@ def file_layouts(landed: DataFrame, records: DataFrame) -> DataFrame:
     other = F.size(hs) - 1 - F.when(F.col("total_pos").isNotNull() & (F.col("total_pos") != F.col("date_pos")),
                                      1).otherwise(0)
     is_wide = F.col("date_pos").isNotNull() & (other >= 1)
-    return per.withColumn("layout", F.when(F.col("layout").isNotNull(), F.col("layout"))
-                          .when(is_long, F.lit("LONG")).when(is_wide, F.lit("WIDE")))
+    by_alias = F.col("layout").isNull() & ~F.coalesce(is_long, F.lit(False)) & has_cost_columns(F.col("named"))
+    per = per.withColumn("aliased", by_alias).withColumn(
+        "layout", F.when(F.col("layout").isNotNull(), F.col("layout"))
+        .when(is_long | F.col("aliased"), F.lit("LONG")).when(is_wide, F.lit("WIDE")))
+    return per.withColumns({pos: F.when(F.col("aliased"), F.col("named")[column]).otherwise(F.col(pos)) for pos, column in
+                            (("date_pos", "usage_date"), ("service_pos", "service_name"), ("total_pos", "cost_amount"))})
 
 
 def _layout_records(landed: DataFrame, records: DataFrame, layout: str, layouts: DataFrame | None = None):
+    """Data records of the files read as ``layout``, with their file's positions and their own DETAILS cells."""
     per = file_layouts(landed, records) if layouts is None else layouts
     chosen = per.where(F.col("layout") == layout).drop("headers")
-    return data_records(records).join(chosen, "path")
+    return data_records(records).join(chosen, "path").withColumns(
+        {column: named_cell(F.col("named")[column]) for column in DETAILS})
 
 
 def converted_quantity(quantity: Column, units: Column, measure: Column) -> Column:
@@ -233,7 +272,8 @@ def convert_usage_units(landed: DataFrame, records: DataFrame, layouts: DataFram
                        converted_quantity(q, units, measure).alias("converted"))
 
 
-def normalize_oci(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def normalize_oci(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """OCI usage records as (day, service, converted consumed quantity). The amount is usage, not money."""
     rows = _layout_records(landed, records, "OCI", layouts)
     start = _cell(F.col("oci_start"))
@@ -241,31 +281,38 @@ def normalize_oci(landed: DataFrame, records: DataFrame, layouts: DataFrame | No
     amount = F.coalesce(converted_quantity(q, _cell(F.col("oci_units")), _cell(F.col("oci_measure"))), F.lit(0.0))
     return rows.select(
         "path", "record_no", parse_date_text(F.substring(start, 1, 10), (ISO_DAY,)).alias("usage_date"),
-        _service(_cell(F.col("oci_service")), MISSING_SERVICE).alias("service_name"), amount.alias("cost_amount"))
+        _service(_cell(F.col("oci_service")), MISSING_SERVICE).alias("service_name"), amount.alias("cost_amount"), *keep)
 
 
-def normalize_aws(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def normalize_aws(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
     """AWS cost-explorer records as (date, service, amount); End and Unit are ignored."""
     rows = _layout_records(landed, records, "AWS", layouts)
     return rows.select(
         "path", "record_no", parse_date_text(_cell(F.col("aws_start")), (ISO_DAY,)).alias("usage_date"),
         _service(_cell(F.col("aws_service")), MISSING_SERVICE).alias("service_name"),
-        _number(_cell(F.col("aws_amount"))).alias("cost_amount"))
+        _number(_cell(F.col("aws_amount"))).alias("cost_amount"), *keep)
 
 
-def normalize_generic(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
-    """Long generic records as (date, service, amount); unreadable amounts are 0, zeros and credits kept."""
+def normalize_generic(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Long generic records as (date, service, amount); unreadable amounts are 0, zeros and credits kept.
+
+    Exports with aliased headers are long tables too; their dates may put the month first.
+    """
     rows = _layout_records(landed, records, "LONG", layouts)
     text = F.trim(_cell(F.col("date_pos")))
     strict_day = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd", None)
-    date = parse_date_text(text, (strict_day, DAY_FIRST, ISO_MONTH, MONTH_YEAR))
+    date = F.when(F.col("aliased"), parse_date_text(text, ALIASED_DATES)).otherwise(
+        parse_date_text(text, (strict_day, DAY_FIRST, ISO_MONTH, MONTH_YEAR)))
     return rows.select(
         "path", "record_no", date.alias("usage_date"),
         _service(_cell(F.col("service_pos")), UNKNOWN_SERVICE).alias("service_name"),
-        plain_number(_cell(F.col("total_pos"))).alias("cost_amount"))
+        plain_number(_cell(F.col("total_pos"))).alias("cost_amount"), *keep)
 
 
-def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None,
+                 keep: Sequence[str] = ()) -> DataFrame:
     """Wide records melted to one row per (record, service column) with a positive amount on a dated record.
 
     The supplied total column is dropped unchecked; every other column but
@@ -274,29 +321,31 @@ def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | Non
     rows = _layout_records(landed, records, "WIDE", layouts)
     dated = rows.withColumn("usage_date", parse_date_text(_cell(F.col("date_pos")), (ISO_DAY, DAY_FIRST))).where(
         F.col("usage_date").isNotNull())
-    cells = dated.select("path", "record_no", "usage_date", "date_pos", "total_pos",
+    cells = dated.select("path", "record_no", "usage_date", "date_pos", "total_pos", *keep,
                          F.posexplode("cells").alias("i", "cell"))
     pos = F.col("i") + 1
-    keep = (pos != F.col("date_pos")) & (F.col("total_pos").isNull() | (pos != F.col("total_pos")))
-    melted = cells.where(keep).select("path", "record_no", "usage_date", pos.alias("pos"),
-                                      _number(F.col("cell")).alias("cost_amount")).where(F.col("cost_amount") > 0)
+    is_service = (pos != F.col("date_pos")) & (F.col("total_pos").isNull() | (pos != F.col("total_pos")))
+    melted = cells.where(is_service).select("path", "record_no", "usage_date", pos.alias("pos"),
+                                      _number(F.col("cell")).alias("cost_amount"), *keep).where(F.col("cost_amount") > 0)
     names = headers(records).select("path", F.posexplode("headers").alias("i", "h")).select(
         "path", (F.col("i") + 1).alias("pos"), F.trim(F.col("h")).alias("service_name"))
     return melted.join(names, ["path", "pos"]).select("path", "record_no", "usage_date", "service_name",
-                                                      "cost_amount")
+                                                      "cost_amount", *keep)
 
 
-def normalize_auto(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+def normalize_auto(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Cost rows of every landed file by whichever layout it is read as, with that layout and provider.
 
     Columns: path, record_no, usage_date, service_name, cost_amount
-    (DECIMAL(28,10)), layout, provider. Files without a usable layout give no rows.
+    (DECIMAL(28,10)), layout, provider, quantity and ``keep`` (any of DETAILS).
+    ``quantity`` is the unrounded usage that OCI files give instead of money.
+    Files without a usable layout give no rows.
     """
     per = file_layouts(landed, records) if layouts is None else layouts
-    parts = [normalize_oci(landed, records, per).withColumn("cost_amount", F.col("cost_amount").cast(MONEY)),
-             normalize_aws(landed, records, per), normalize_generic(landed, records, per),
-             wide_to_long(landed, records, per)]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows.join(per.select("path", "layout", "provider"), "path")
+    keep = ("layout", "provider", *keep)
+    rows = normalize_oci(landed, records, per, keep).withColumn("quantity", F.col("cost_amount")).withColumn(
+        "cost_amount", F.col("cost_amount").cast(MONEY))
+    for normalize in (normalize_aws, normalize_generic, wide_to_long):
+        rows = rows.unionByName(normalize(landed, records, per, keep), allowMissingColumns=True)
+    return rows

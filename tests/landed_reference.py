@@ -201,10 +201,12 @@ def service(text: str | None, default: str) -> str:
     return default if text is None or sp(text) == "" else text
 
 
-def is_aliased(header: list[str]) -> bool:
-    """Whether header names alone, in any known spelling, give a date, a service and a cost column."""
-    names = {sp(h).lower() for h in header}
-    return all(names & {column, *CANONICAL_ALIASES[column]} for column in ("usage_date", "service_name", "cost_amount"))
+def aliased_columns(header: list[str]) -> list[int] | None:
+    """Positions of the date, service and cost column by any known spelling of their names; None unless all are there."""
+    names = [sp(h).lower() for h in header]
+    found = [next((names.index(a) for a in (column, *CANONICAL_ALIASES[column]) if a in names), None)
+             for column in ("usage_date", "service_name", "cost_amount")]
+    return None if None in found else found
 
 
 def analyse(path: str, hint: str | None, content: bytes) -> dict:
@@ -214,11 +216,9 @@ def analyse(path: str, hint: str | None, content: bytes) -> dict:
     data = recs[1:]
     out = {"records": [(path, i, enc, r) for i, r in enumerate(recs)], "provider": provider(hint, header),
            "roles": None, "inferred": None, "layout": None, "aws": [], "oci": [], "units": [], "generic": [],
-           "wide": [], "aliased": []}
+           "wide": []}
     if header is None:
         return out
-    if is_aliased(header):
-        out["aliased"] = [(path, i) for i in range(1, len(recs))]
     date_col, service_col, total_col = roles(header)
     out["roles"] = (path, date_col, service_col, total_col)
     if data:
@@ -254,6 +254,14 @@ def analyse(path: str, hint: str | None, content: bytes) -> dict:
             out["generic"].append((path, i, read_date(cell(r, date_pos), ("iso", "dmy", "ym", "my")),
                                    service(cell(r, service_pos), UNKNOWN_SERVICE), plain_money(cell(r, total_pos))))
         return out
+    aliased = aliased_columns(header)
+    if aliased is not None:
+        out["layout"] = "LONG"
+        for i, r in enumerate(data, start=1):
+            day, name, amount = (cell(r, p) for p in aliased)
+            out["generic"].append((path, i, read_date(day, ("iso_time", "ym", "mdy", "dmy")), service(name, UNKNOWN_SERVICE),
+                                   plain_money(amount)))
+        return out
     others = [p for p in range(len(header)) if p != date_pos and p != total_pos]
     if date_pos is not None and others:
         out["layout"] = "WIDE"

@@ -114,8 +114,7 @@ def test_import_statuses_match_plain_reading(spark, folder):
             want.append((row["path"], digest, "duplicate", 0))
         else:
             got = ref.analyse(row["path"], row["provider_hint"], row["content"])
-            rows = {"OCI": got["oci"], "AWS": got["aws"], "LONG": got["generic"]}.get(
-                got["layout"], got["aliased"] or got["wide"])
+            rows = got[{"OCI": "oci", "AWS": "aws", "LONG": "generic"}.get(got["layout"], "wide")]
             want.append((row["path"], digest, "imported" if rows else "failed", len(rows)))
     out = jobs.import_files(spark, tables).collect()
     assert sorted((r.path, r.checksum, r.status, r.row_count) for r in out) == sorted(want)
