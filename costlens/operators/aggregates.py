@@ -18,6 +18,7 @@ from costlens.functions import SUM_MONEY, money, percent, share_pct
 from costlens.labels import NO_DATE, STANDARD_PROVIDERS
 from costlens.operators.filters import filter_month_year, filter_services
 from costlens.operators.positions import rank_small, with_position
+from costlens.operators.reshape import SERVICES_COLUMN, by_service, service_columns
 from costlens.session import checkpointed
 
 def _zero() -> Column:
@@ -132,12 +133,11 @@ def service_stats(costs: DataFrame, services: Sequence[str] | None = None) -> Da
     """Per-service statistics over the full grid of dated days, missing days counting as 0.
 
     Computed by arithmetic on per-(date, service) sums: the grid itself is never built.
+    Those sums are stored once, so the lines are read once.
     """
-    dated = dated_rows(costs)
-    n = dated.select(F.countDistinct("usage_date")).scalar()
-    rows = filter_services(dated, services)
-    daily = rows.groupBy("usage_date", "service_name").agg(_sum_cost("day_cost"))
-    per = daily.groupBy("service_name").agg(
+    daily = checkpointed(dated_rows(costs).groupBy("usage_date", "service_name").agg(_sum_cost("day_cost")))
+    n = daily.select(F.countDistinct("usage_date")).scalar()
+    per = filter_services(daily, services).groupBy("service_name").agg(
         F.sum("day_cost").alias("total_cost"), F.max("day_cost").alias("mx"), F.min("day_cost").alias("mn"),
         F.count(F.lit(1)).alias("days"))
     grand = per.select(F.sum("total_cost")).scalar()
@@ -153,23 +153,16 @@ def service_stats(costs: DataFrame, services: Sequence[str] | None = None) -> Da
 
 
 def statistics_table(costs: DataFrame, services: Sequence[str] | None = None) -> DataFrame:
-    """Sum, mean, max and min as rows (``statistic``) with one column per service.
+    """Sum, mean, max and min as rows (``statistic``), each a map from service to its figure.
 
-    The service names are pivot values, collected from the per-service
-    aggregate; the statistics themselves stay distributed.
+    With ``services`` there is a column for each of them instead.
     """
-    stats = service_stats(costs, services)
     cells = [(1, "sum", "total_cost"), (2, "mean", "average_cost"), (3, "max", "max_cost"), (4, "min", "min_cost")]
-    long = stats.select("service_name", F.inline(F.array(*[
+    long = service_stats(costs, services).select("service_name", F.inline(F.array(*[
         F.struct(F.lit(k).alias("k"), F.lit(label).alias("statistic"), F.col(col).cast("double").alias("v"))
         for k, label, col in cells])))
-    names = sorted(r[0] for r in stats.select("service_name").collect())
-    aliases = [f"s{i}" for i in range(len(names))]
-    wide = long.groupBy("k", "statistic").pivot("service_name", names).agg(F.first("v"))
-    # Positional names through the pivot: service names may differ only in case,
-    # which Spark column names do not tell apart.
-    wide = wide.toDF("k", "statistic", *aliases)
-    return wide.orderBy("k").select("statistic", *[F.col(a).alias(n) for a, n in zip(aliases, names)])
+    wide = long.groupBy("k", "statistic").agg(by_service(F.col("v")).alias(SERVICES_COLUMN)).orderBy("k").drop("k")
+    return service_columns(wide, services) if services else wide
 
 
 def highlight_columns(costs: DataFrame, services: Sequence[str] | None = None) -> dict[str, Column]:

@@ -1,17 +1,16 @@
 """Answering a table of Portuguese cost questions in one job.
 
 ``classify_questions`` turns free text into an intent and period columns
-with native regular expressions. ``answer_questions`` then answers every
-question without a driver loop: questions are reduced to distinct
-(account, intent, period) specs, each spec is joined to the monthly sums of
-its own account (an equi-join on the account, with the period as a range
-condition), and the answers are aggregates per spec joined back to the
-questions. The expansion is bounded by specs per account times that
-account's months and services, never by raw rows.
+with native regular expressions. ``answer_questions`` answers them without a
+driver loop. A question asks about one account, or all, and one period. The sums
+of every period are prepared first, each under its own key, so a question meets
+exactly the rows of its answer: one for each service, whatever the period's length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,9 @@ YEAR_PATTERN = r"(?<![\p{L}\p{N}_])(20\d{2})(?![\p{L}\p{N}_])"
 COUNT_PATTERN = r"(\d+)\s*(meses|mês)"
 
 
-MONTHS_OF_ALL_DATES = 12 * 2000  # a window this long holds every date
+# Names of periods beside those of the calendar.
+ALL_TIME = "all"
+LAST = "last "
 
 
 def _any(text: Column, words) -> Column:
@@ -61,6 +62,44 @@ def classify_questions(questions: DataFrame) -> DataFrame:
         year_text.try_cast("int").alias("year"), trailing.cast("int").alias("trailing_months"))
 
 
+def _with_periods(rows: DataFrame, month: Column) -> DataFrame:
+    """Each row once for every calendar period that holds ``month``: all time, its year, that month of any year, and itself."""
+    labels = F.array(F.lit(ALL_TIME), *[F.date_format(month, pattern) for pattern in ("yyyy", "MM", "yyyy-MM")])
+    return rows.withColumn("period", F.explode(F.when(month.isNull(), F.array(F.lit(ALL_TIME))).otherwise(labels)))
+
+
+def _months_back(date: Column, latest: Column) -> Column:
+    """The smallest n for which ``date`` is in the n months up to ``latest``."""
+    apart = (F.year(latest) - F.year(date)) * 12 + F.month(latest) - F.month(date)
+    return apart + F.when(date >= F.add_months(latest, -apart), 0).otherwise(1)
+
+
+def period_sums(days: DataFrame, spans: DataFrame) -> DataFrame:
+    """(account, period, service_name, cost, active): every service's cost and active days in every period.
+
+    ``days`` has the sums of each (account, usage_date, service_name). Periods
+    are those of the calendar, and 'last n' for the n months up to the account's
+    latest date, n from 0 to the ``months`` of ``spans``. The latter are running
+    sums. At most about 14 months' worth of rows result for each month there is.
+    """
+    month = F.trunc("usage_date", "month")
+    monthly = days.groupBy("account", "service_name", month.alias("month")).agg(
+        F.sum("cost").alias("cost"), F.count_if((F.col("cost") > 0) & F.col("usage_date").isNotNull()).alias("active"))
+    calendar = _with_periods(monthly, F.col("month")).groupBy("account", "period", "service_name").agg(
+        F.sum("cost").alias("cost"), F.sum("active").alias("active"))
+
+    dated = days.where("usage_date IS NOT NULL").alias("d").join(spans.alias("s"), F.col("d.account").eqNullSafe(F.col("s.account")))
+    recent = dated.groupBy("d.account", "service_name", "months", _months_back(F.col("usage_date"), F.col("latest")).alias("back")).agg(
+        F.sum("cost").alias("cost"))
+    backwards = Window.partitionBy("account", "service_name").orderBy("back")
+    running = recent.withColumns({"cost": F.sum("cost").over(backwards), "next": F.lead("back").over(backwards)})
+    # A running sum holds until the next month that has costs.
+    lengths = F.explode(F.sequence("back", F.coalesce(F.col("next") - 1, "months")))
+    trailing = running.select("account", "service_name", "cost", lengths.alias("n")).select(
+        "account", F.concat(F.lit(LAST), "n").alias("period"), "service_name", "cost", F.lit(0).cast("long").alias("active"))
+    return calendar.unionByName(trailing)
+
+
 def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, summary_top: int = 5) -> DataFrame:
     """One or more answer rows per question.
 
@@ -68,87 +107,55 @@ def answer_questions(questions: DataFrame, costs: DataFrame, top_n: int = 10, su
     ``rank``/``service_name``/``cost``/``active_dates`` for ranked answers,
     ``total_cost``, ``n_dates`` and ``dates_examined`` for scalar ones.
     Unsupported questions get one row with their intent and no figures.
-    A question with an account answers over that account only.
-
-    Raw rows are read once, into daily sums per (account, date, service).
-    Month and year questions then join month-grain sums (with each month's
-    active days and distinct dates counted in advance); only trailing-month
-    questions, whose cut-off falls inside a month, join the daily sums.
+    A question with an account answers over that account only. A trailing
+    window replaces any month or year the question also names.
     """
-    classified = classify_questions(questions).join(
-        questions.select("question_id", F.col("account_id").alias("account")), "question_id")
-    # A trailing window replaces any month or year the question also names.
-    spec_cols = ["account", "intent", "month_num", "year", "trailing_months"]
-    classified = classified.withColumn(
-        "month_num", F.when(F.col("trailing_months").isNull(), F.col("month_num"))).withColumn(
-        "year", F.when(F.col("trailing_months").isNull(), F.col("year")))
-    specs = classified.where(F.col("intent") != "unsupported").select(*spec_cols).distinct().withColumn(
-        "spec_id", F.xxhash64(*spec_cols))
-
-    daily = costs.groupBy(F.col("account_scope").alias("account"), "usage_date", "service_name").agg(
-        F.sum("cost_amount").alias("cost"))
-    # "All accounts" sums are re-aggregated from the daily sums, never from raw rows again.
-    daily_all = daily.groupBy("usage_date", "service_name").agg(F.sum("cost").alias("cost")).withColumn(
-        "account", F.lit(None).cast("string"))
-    # Four consumers read these sums; freezing them scans the raw lines once.
-    days = checkpointed(daily.unionByName(daily_all))
-    by_month = days.groupBy("account", F.year("usage_date").alias("y"), F.month("usage_date").alias("m"),
-                            "service_name").agg(
-        F.sum("cost").alias("exact"),
-        F.count_if((F.col("cost") > 0) & F.col("usage_date").isNotNull()).alias("active"))
-    month_dates = days.where(F.col("usage_date").isNotNull()).groupBy(
-        "account", F.year("usage_date").alias("y"), F.month("usage_date").alias("m")).agg(
-        F.countDistinct("usage_date").alias("n_dates"))
-
-    s = specs.alias("s")
-    same_account = F.col("s.account").eqNullSafe(F.col("d.account"))
-    in_period = ((F.col("s.month_num").isNull() | (F.col("d.m") == F.col("s.month_num")))
-                 & (F.col("s.year").isNull() | (F.col("d.y") == F.col("s.year"))))
-    calendar = s.where(F.col("trailing_months").isNull())
-    svc_calendar = calendar.join(by_month.alias("d"), same_account & in_period).groupBy(
-        "s.spec_id", "s.intent", "d.service_name").agg(F.sum("d.exact").alias("exact"),
-                                                       F.sum("d.active").alias("active"))
-    dates = calendar.join(month_dates.alias("d"), same_account & in_period).groupBy("s.spec_id").agg(
-        F.sum("d.n_dates").alias("n_dates"))
-
-    anchors = days.groupBy("account").agg(F.max("usage_date").alias("anchor"))
-    trailing = s.where(F.col("trailing_months").isNotNull()).join(
-        anchors.alias("a"), F.col("s.account").eqNullSafe(F.col("a.account")), "left")
-    recent = F.col("d.usage_date") >= F.add_months(F.col("a.anchor"), -F.least("s.trailing_months", F.lit(MONTHS_OF_ALL_DATES)))
-    svc_trailing = trailing.join(days.alias("d"), same_account & recent).groupBy(
-        "s.spec_id", "s.intent", "d.service_name").agg(F.sum("d.cost").alias("exact"),
-                                                       F.lit(0).cast("long").alias("active"))
-    # Per (question spec, service): bounded by specs times services. Frozen
-    # once, since the rankings and the totals all read it.
-    svc = checkpointed(svc_calendar.unionByName(svc_trailing))
-    totals = svc.groupBy("spec_id").agg(F.sum("exact").alias("exact_total"))
+    daily = costs.groupBy(F.col("account_scope").alias("account"), "usage_date", "service_name").agg(F.sum("cost_amount").alias("cost"))
+    # Stored first, so that the sums of all accounts together come from these and not from the lines again.
+    daily = checkpointed(daily)
+    everywhere = daily.groupBy("usage_date", "service_name").agg(F.sum("cost").alias("cost")).withColumn("account", F.lit(None).cast("string"))
+    days = daily.unionByName(everywhere)
+    spans = days.groupBy("account").agg(F.max("usage_date").alias("latest"), F.min("usage_date").alias("first")).select(
+        "account", "latest", _months_back(F.col("first"), F.col("latest")).alias("months"))
+
+    classified = classify_questions(questions).join(questions.select("question_id", F.col("account_id").alias("account")), "question_id")
+    classified = classified.withColumns({c: F.when(F.col("trailing_months").isNull(), F.col(c)) for c in ("month_num", "year")})
+    calendar = F.concat_ws("-", F.lpad(F.col("year").cast("string"), 4, "0"), F.lpad(F.col("month_num").cast("string"), 2, "0"))
+    period = F.when(F.col("trailing_months").isNotNull(), F.concat(F.lit(LAST), F.least("trailing_months", "months"))).otherwise(
+        F.coalesce(F.nullif(calendar, F.lit("")), F.lit(ALL_TIME)))
+    asked = classified.alias("q").join(spans.alias("s"), F.col("q.account").eqNullSafe(F.col("s.account")), "left").select(
+        "q.*", period.alias("period"))
+    # Questions that ask the same are answered once.
+    spec = ["account", "intent", "period"]
+    specs = asked.where("intent <> 'unsupported'").select(*spec).distinct()
+
+    def same(left: str, right: str, *columns: str) -> Column:
+        return reduce(Column.__and__, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
+
+    # Read by the rankings and the totals.
+    found = checkpointed(specs.alias("s").join(period_sums(days, spans).alias("p"), same("s", "p", "account", "period")).select(
+        "s.*", "service_name", "p.cost", "active"))
+    totals = found.where("intent IN ('total', 'period')").groupBy(*spec).agg(F.sum("cost").alias("total"))
+    dates = _with_periods(days.where("usage_date IS NOT NULL").select("account", "usage_date").distinct(), F.col("usage_date")).groupBy(
+        "account", "period").agg(F.count("*").alias("n_dates"))
 
     # One ranking for every intent: frequency lists order by active days,
     # the others by cost; each keeps its own list length.
     frequent = F.col("intent") == "most_frequent"
-    wanted = svc.where(F.when(frequent, F.col("active") > 0).otherwise(
-        F.col("intent").isin("most_expensive", "period") & (F.col("exact") > 0)))
-    order = [F.when(frequent, F.col("active")).desc_nulls_last(), F.when(~frequent, F.col("exact")).desc_nulls_last(),
-             F.col("service_name").asc()]
-    limit = F.when(F.col("intent") == "period", F.lit(int(summary_top))).otherwise(F.lit(int(top_n)))
-    ranked = wanted.withColumn("rank", F.row_number().over(Window.partitionBy("spec_id").orderBy(*order))).where(
-        F.col("rank") <= limit).select(
-        "spec_id", F.col("rank").cast("long").alias("rank"), "service_name",
-        F.when(~frequent, money("exact")).alias("cost"),
-        F.when(frequent, F.col("active")).cast("long").alias("active_dates"))
-
-    zero = F.lit(0).cast(SUM_MONEY)
-    scalar = specs.select("spec_id", "intent").join(totals, "spec_id", "left").join(dates, "spec_id", "left").select(
-        "spec_id",
-        F.when(F.col("intent").isin("total", "period"), money(F.coalesce(F.col("exact_total"), zero))).alias(
-            "total_cost"),
-        F.when(F.col("intent") == "period", F.coalesce(F.col("n_dates"), F.lit(0))).cast("long").alias("n_dates"),
-        F.when(F.col("intent") == "most_frequent", F.coalesce(F.col("n_dates"), F.lit(0))).cast("long").alias(
-            "dates_examined"))
-    answers = scalar.join(ranked, "spec_id", "left")
-
-    keyed = classified.withColumn(
-        "spec_id", F.when(F.col("intent") != "unsupported", F.xxhash64(*spec_cols)))
-    out = keyed.join(answers, "spec_id", "left")
-    return out.select("question_id", "intent", "month_num", "year", "trailing_months", "rank", "service_name",
-                      "cost", "active_dates", "total_cost", "n_dates", "dates_examined")
+    wanted = found.where("intent <> 'total'").where(F.when(frequent, F.col("active") > 0).otherwise(F.col("cost") > 0))
+    order = [F.when(frequent, F.col("active")).desc_nulls_last(), F.when(~frequent, F.col("cost")).desc_nulls_last(), F.col("service_name").asc()]
+    rank = F.row_number().over(Window.partitionBy(*spec).orderBy(*order)).cast("long")
+    limit = F.when(F.col("intent") == "period", int(summary_top)).otherwise(int(top_n))
+    ranked = wanted.withColumn("rank", rank).where(F.col("rank") <= max(summary_top, top_n)).where(F.col("rank") <= limit)
+
+    answers = specs.alias("s").join(totals.alias("t"), same("s", "t", *spec), "left").join(
+        dates.alias("d"), same("s", "d", "account", "period"), "left").join(ranked.alias("r"), same("s", "r", *spec), "left")
+    intent, n_dates = F.col("s.intent"), F.coalesce("n_dates", F.lit(0).cast("long"))
+    answers = answers.select(
+        "s.*", "rank", "service_name", F.when(intent != "most_frequent", money(F.col("r.cost"))).alias("cost"),
+        F.when(intent == "most_frequent", F.col("active")).alias("active_dates"),
+        F.when(intent.isin("total", "period"), money(F.coalesce("total", F.lit(0).cast(SUM_MONEY)))).alias("total_cost"),
+        F.when(intent == "period", n_dates).alias("n_dates"), F.when(intent == "most_frequent", n_dates).alias("dates_examined"))
+    return asked.alias("q").join(answers.alias("a"), same("q", "a", *spec), "left").select(
+        "question_id", "q.intent", "month_num", "year", "trailing_months", "rank", "service_name", "cost", "active_dates",
+        "total_cost", "n_dates", "dates_examined")

@@ -1,37 +1,42 @@
-"""Wide export of the cost table: one row per date, one column per service."""
+"""Wide forms of the cost table, whose services are the keys of a map.
+
+A service that has no entry cost nothing. Maps need no list of services
+beforehand, so there may be any number of them; ``service_columns`` makes
+columns of those that an export should have.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from costlens.functions import SUM_MONEY
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TOTAL_COLUMN = "Custos totais($)"
 DATE_COLUMN = "Data"
+SERVICES_COLUMN = "services"
+
+
+def by_service(value: Column) -> Column:
+    """Aggregate of one row per service: the map from its name to ``value``."""
+    return F.map_from_entries(F.array_sort(F.collect_list(F.struct("service_name", value))))
+
+
+def service_columns(wide: DataFrame, services: Sequence[str]) -> DataFrame:
+    """``wide`` with a column for each listed service, 0 where it has none, instead of the map."""
+    costs = dict(wide.dtypes)[SERVICES_COLUMN]
+    zero = F.lit(0).cast(costs[len("map<string,"):-1])
+    listed = [F.coalesce(F.element_at(SERVICES_COLUMN, F.lit(name)), zero).alias(name) for name in services]
+    at = wide.columns.index(SERVICES_COLUMN)
+    return wide.select(*[F.col(c) for c in wide.columns[:at]], *listed, *[F.col(c) for c in wide.columns[at + 1:]])
 
 
-def long_to_wide(costs: DataFrame, services=None) -> DataFrame:
-    """Sums per date and service pivoted to columns, zero-filled, with a row total; undated rows vanish.
+def long_to_wide(costs: DataFrame, services: Sequence[str] | None = None) -> DataFrame:
+    """One row per date: the map from service to its sum that day, and the day's total over all services.
 
-    Service names become column names, so they are pivot values collected
-    from the per-service aggregate; the pivot itself is one conditional
-    aggregation per date.
+    With ``services`` there is a column for each of them instead. Undated rows vanish.
     """
-    dated = costs.where(F.col("usage_date").isNotNull())
-    if services is None:
-        services = sorted(r[0] for r in dated.select("service_name").distinct().collect())
-    services = list(services)
-    aliases = [f"s{i}" for i in range(len(services))]
-    # Aggregate to (date, service) first: the pivot then reads one row per
-    # cell of the result instead of every raw row.
-    cells = dated.groupBy("usage_date", "service_name").agg(F.sum("cost_amount").alias("cost"))
-    pivoted = cells.groupBy("usage_date").pivot("service_name", services).agg(F.sum("cost"))
-    # Positional names: service names may differ only in case, which Spark column names do not.
-    pivoted = pivoted.toDF("usage_date", *aliases)
-    totals = cells.groupBy("usage_date").agg(F.sum("cost").alias("__total"))
-    wide = pivoted.join(totals, "usage_date")
-    zero = F.lit(0).cast(SUM_MONEY)
-    return wide.orderBy("usage_date").select(
-        F.col("usage_date").alias(DATE_COLUMN), *[F.coalesce(F.col(a), zero).alias(s) for s, a in zip(services, aliases)],
-        F.col("__total").alias(TOTAL_COLUMN))
+    cells = costs.where("usage_date IS NOT NULL").groupBy("usage_date", "service_name").agg(F.sum("cost_amount").alias("cost"))
+    wide = cells.groupBy("usage_date").agg(by_service(F.col("cost")).alias(SERVICES_COLUMN), F.sum("cost").alias(TOTAL_COLUMN))
+    wide = wide.withColumnRenamed("usage_date", DATE_COLUMN)
+    return (wide if services is None else service_columns(wide, services)).orderBy(DATE_COLUMN)

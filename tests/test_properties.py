@@ -66,11 +66,13 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
 def test_wide_export_melts_back_to_daily_sums(spark, rows):
     df = costs(spark, rows)
     wide = long_to_wide(df)
-    services = [c for c in wide.columns if c not in ("Data", "Custos totais($)")]
     daily = df.where("usage_date IS NOT NULL").groupBy("usage_date", "service_name").agg(
         F.sum("cost_amount").alias("cost")).where(F.col("cost") != 0)
-    if not services:
-        assert daily.count() == 0 and wide.count() == 0
-        return
-    melted = wide.unpivot("Data", services, "service_name", "cost").where(F.col("cost") != 0)
+    melted = wide.select("Data", F.explode("services").alias("service_name", "cost")).where("cost <> 0")
     assert sorted(melted.collect()) == sorted(daily.withColumnRenamed("usage_date", "Data").collect())
+    names = sorted({r[2] for r in rows if r[2]})
+    listed = long_to_wide(df, names)
+    assert listed.columns == ["Data", *names, "Custos totais($)"]
+    if names:
+        melted = listed.unpivot("Data", names, "service_name", "cost").where("cost <> 0")
+        assert sorted(melted.collect()) == sorted(daily.where(F.col("service_name").isin(names)).withColumnRenamed("usage_date", "Data").collect())

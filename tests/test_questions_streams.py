@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+import os
 import tempfile
+from collections import Counter, defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -154,3 +158,53 @@ def test_isolation_forest_per_key_equals_one_key_at_a_time(spark):
             rows.where(f"account_scope = '{account}'")).collect())
         mine = sorted(tuple(r)[1:] for r in both.where(f"account_scope = '{account}'").collect())
         assert alone == mine
+
+
+def _plain_answer(rows, account, intent, month, year, trailing):
+    """(ranked services, total, dates) for one question, from all rows of its account."""
+    mine = [r for r in rows if account is None or r.account_scope == account]
+    dated = [r.usage_date for r in mine if r.usage_date]
+    if trailing is not None:
+        latest = max(dated, default=None)
+        first = latest and latest.year * 12 + latest.month - 1 - min(trailing, 12 * 1000)
+        last_day = latest and calendar.monthrange(first // 12, first % 12 + 1)[1]
+        since = latest and dt.date(first // 12, first % 12 + 1, min(latest.day, last_day))
+        mine = [r for r in mine if r.usage_date and r.usage_date >= since]
+    elif month or year:
+        mine = [r for r in mine if r.usage_date and month in (None, r.usage_date.month) and year in (None, r.usage_date.year)]
+    sums, days = Counter(), Counter()
+    for r in mine:
+        sums[r.service_name] += r.cost_amount
+        days[r.service_name, r.usage_date] += r.cost_amount
+    n_dates = len({r.usage_date for r in mine if r.usage_date})
+    if intent == "most_frequent":
+        sums = Counter(name for (name, day), cost in days.items() if day and cost > 0)
+    best = sorted(((-v, k) for k, v in sums.items() if v > 0))[:5 if intent == "period" else 10]
+    return [] if intent == "total" else [(k, -v) for v, k in best], sum(sums.values()), n_dates
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_answers_equal_a_plain_reading_of_all_rows(spark, folder):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    rows = jobs.canonical_costs(spark, tables).select("account_scope", "usage_date", "service_name", "cost_amount").collect()
+    accounts = {r.question_id: r.account_id for r in read_table(spark, tables, "cost_questions").collect()}
+    answers = defaultdict(list)
+    for r in jobs.answer_questions(spark, tables).collect():
+        answers[r.question_id].append(r)
+    assert answers.keys() == accounts.keys()
+    cents = lambda cost: cost.quantize(Decimal("0.01"), ROUND_HALF_UP)
+    seen = {}
+    for q in jobs.classify_questions(spark, tables).collect():
+        got = sorted(answers[q.question_id], key=lambda r: r.rank or 0)
+        if q.intent == "unsupported":
+            assert [r.service_name for r in got] == [None]
+            continue
+        key = (accounts[q.question_id], q.intent, q.month_num, q.year, q.trailing_months)
+        ranked, total, n_dates = seen.setdefault(key, _plain_answer(rows, *key))
+        frequent = q.intent == "most_frequent"
+        assert [(r.service_name, r.active_dates if frequent else r.cost) for r in got if r.rank] == [
+            (name, value if frequent else cents(value)) for name, value in ranked], key
+        if q.intent in ("total", "period"):
+            assert {r.total_cost for r in got} == {cents(Decimal(total))}, key
+        assert {r.dates_examined if frequent else r.n_dates for r in got} == {
+            n_dates if q.intent in ("most_frequent", "period") else None}, key

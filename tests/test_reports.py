@@ -215,7 +215,9 @@ def test_most_frequent_counts_positive_days(spark):
 
 def test_statistics_table_keeps_names_that_differ_in_case(spark):
     rows = costs(spark, [("2025-01-01", "AWS", "S3", 1), ("2025-01-01", "AWS", "s3", 2), ("2025-01-02", "AWS", "S3", 3)])
-    table = agg.statistics_table(rows)
+    assert {r.statistic: r.services for r in agg.statistics_table(rows).collect()} == {
+        "sum": {"S3": 4, "s3": 2}, "mean": {"S3": 2, "s3": 1}, "max": {"S3": 3, "s3": 2}, "min": {"S3": 1, "s3": 0}}
+    table = agg.statistics_table(rows, ["S3", "s3"])
     assert table.columns == ["statistic", "S3", "s3"]
     assert [tuple(r) for r in table.collect()] == [("sum", 4.0, 2.0), ("mean", 2.0, 1.0), ("max", 3.0, 2.0),
                                                   ("min", 1.0, 0.0)]
