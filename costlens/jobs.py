@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.operators import aggregates as agg
 from costlens.operators import anomalies as anom
-from costlens.operators import billing_history
+from costlens.operators import billing_history, commitments
 from costlens.operators import filters as flt
 from costlens.operators import forecast as fc
 from costlens.operators import insights as ins
@@ -24,9 +24,10 @@ from costlens.operators import tags
 from costlens.operators import trends as tr
 from costlens.operators.canonical import categorize_services, normalize_cost_lines, read_canonical, write_canonical
 from costlens.operators.reshape import long_to_wide
-from costlens.plans import ingest, reports
+from costlens.plans import ingest, migrate, reports
 from costlens.session import checkpointed, fresh_dir, read_table
-from costlens.sources import aliased, landing, layouts, legacy, store
+from costlens.sources import aliased, landing, layouts, legacy, oci_prices, store
+from costlens.sources import import_losses as losses
 from costlens.streaming.landing import landing_results, start_landing_import
 from costlens.streaming.monthly_totals import read_monthly_totals, start_monthly_totals
 
@@ -420,6 +421,37 @@ def imported_costs_report(spark, tables_dir) -> DataFrame:
         store.registered_costs(spark, path, read_table(spark, tables_dir, "legacy_costs")))
 
 
+def bill_restatements(spark, tables_dir) -> DataFrame:
+    return billing_history.bill_restatements(cost_lines(spark, tables_dir))
+
+
+def commitment_plan(spark, tables_dir, discount: float = 20, days: int = 365) -> DataFrame:
+    return commitments.commitment_plan(canonical_costs(spark, tables_dir), discount, days)
+
+
+def cost_drivers(spark, tables_dir) -> DataFrame:
+    return tr.cost_drivers(canonical_costs(spark, tables_dir))
+
+
+def forecast_backtest(spark, tables_dir, horizon: int = 6) -> DataFrame:
+    return fc.forecast_backtest(canonical_costs(spark, tables_dir), horizon, ACCOUNT)
+
+
+def import_losses(spark, tables_dir) -> DataFrame:
+    """What every landed export loses on import; faulty records are written to a quarantine table below the shared folder."""
+    return losses.import_losses(*_landed_records(spark, tables_dir), fresh_dir(spark, "faulty-records"))
+
+
+def oci_unit_prices(spark, tables_dir) -> DataFrame:
+    return oci_prices.oci_unit_prices(*_landed_records(spark, tables_dir))
+
+
+def migrate_legacy_costs(spark, tables_dir) -> DataFrame:
+    """Move the old wide table into a new store seeded with the import manifest."""
+    return migrate.migrate_legacy_costs(spark, read_table(spark, tables_dir, "legacy_costs"), _seeded_store(spark, tables_dir),
+                                        fresh_dir(spark, "unregistered-imports"))
+
+
 def costs_by_tag(spark, tables_dir, tag_key: str = "team") -> DataFrame:
     return tags.costs_by_tag(canonical_costs(spark, tables_dir), tag_key)
 

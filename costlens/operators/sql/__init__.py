@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_RAW_TABLE_QUERIES = ("list_imports", "file_fingerprints", "new_files", "read_legacy_costs")
+_RAW_TABLE_QUERIES = ("bill_restatements", "list_imports", "file_fingerprints", "new_files", "read_legacy_costs")
 
 
 def _read(name: str) -> str:

@@ -210,7 +210,9 @@ def file_layouts(landed: DataFrame, records: DataFrame) -> DataFrame:
         _position(hs, "usage/consumedQuantityUnits").alias("oci_units"),
         _position(hs, "usage/consumedQuantityMeasure").alias("oci_measure"),
         _position(hs, "Start").alias("aws_start"), _position(hs, "Service").alias("aws_service"),
-        _position(hs, "Amount").alias("aws_amount"), canonical_positions(hs).alias("named"))
+        _position(hs, "Amount").alias("aws_amount"), _position(hs, "cost/myCost").alias("oci_cost"),
+        _position(hs, "cost/currencyCode").alias("oci_currency"), _position(hs, "product/region").alias("oci_region"),
+        F.size(hs).alias("n_columns"), canonical_positions(hs).alias("named"))
     is_oci = (F.col("provider") == "OCI") & F.col("oci_start").isNotNull() & F.col("oci_service").isNotNull()
     is_aws = (~is_oci & (F.col("provider") == "AWS") & F.col("aws_start").isNotNull()
               & F.col("aws_service").isNotNull() & F.col("aws_amount").isNotNull())
@@ -258,15 +260,30 @@ def converted_quantity(quantity: Column, units: Column, measure: Column) -> Colu
     return quantity / time_factor / byte_factor
 
 
-def _quantity(text: Column) -> Column:
+def finite_number(text: Column) -> Column:
+    """Text as a double; null when empty, unreadable, infinite or NaN."""
     q = F.trim(text).try_cast("double")
     return F.when(F.isnan(q) | (F.abs(q) == float("inf")), F.lit(None).cast("double")).otherwise(q)
 
 
+def record_date(layout: str) -> Column:
+    """The date of a data record of a file read as ``layout``, or null."""
+    if layout == "OCI":
+        return parse_date_text(F.substring(_cell(F.col("oci_start")), 1, 10), (ISO_DAY,))
+    if layout == "AWS":
+        return parse_date_text(_cell(F.col("aws_start")), (ISO_DAY,))
+    text = F.trim(_cell(F.col("date_pos")))
+    if layout == "WIDE":
+        return parse_date_text(text, (ISO_DAY, DAY_FIRST))
+    strict_day = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd", None)
+    return F.when(F.col("aliased"), parse_date_text(text, ALIASED_DATES)).otherwise(
+        parse_date_text(text, (strict_day, DAY_FIRST, ISO_MONTH, MONTH_YEAR)))
+
+
 def convert_usage_units(landed: DataFrame, records: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Every data record of OCI files with its quantity, units, measure and converted quantity."""
     rows = _layout_records(landed, records, "OCI", layouts)
-    q = _quantity(_cell(F.col("oci_quantity")))
+    q = finite_number(_cell(F.col("oci_quantity")))
     units, measure = _cell(F.col("oci_units")), _cell(F.col("oci_measure"))
     return rows.select("path", "record_no", q.alias("quantity"), units.alias("units"), measure.alias("measure"),
                        converted_quantity(q, units, measure).alias("converted"))
@@ -276,11 +293,10 @@ def normalize_oci(landed: DataFrame, records: DataFrame, layouts: DataFrame | No
                   keep: Sequence[str] = ()) -> DataFrame:
     """OCI usage records as (day, service, converted consumed quantity). The amount is usage, not money."""
     rows = _layout_records(landed, records, "OCI", layouts)
-    start = _cell(F.col("oci_start"))
-    q = _quantity(_cell(F.col("oci_quantity")))
+    q = finite_number(_cell(F.col("oci_quantity")))
     amount = F.coalesce(converted_quantity(q, _cell(F.col("oci_units")), _cell(F.col("oci_measure"))), F.lit(0.0))
     return rows.select(
-        "path", "record_no", parse_date_text(F.substring(start, 1, 10), (ISO_DAY,)).alias("usage_date"),
+        "path", "record_no", record_date("OCI").alias("usage_date"),
         _service(_cell(F.col("oci_service")), MISSING_SERVICE).alias("service_name"), amount.alias("cost_amount"), *keep)
 
 
@@ -289,7 +305,7 @@ def normalize_aws(landed: DataFrame, records: DataFrame, layouts: DataFrame | No
     """AWS cost-explorer records as (date, service, amount); End and Unit are ignored."""
     rows = _layout_records(landed, records, "AWS", layouts)
     return rows.select(
-        "path", "record_no", parse_date_text(_cell(F.col("aws_start")), (ISO_DAY,)).alias("usage_date"),
+        "path", "record_no", record_date("AWS").alias("usage_date"),
         _service(_cell(F.col("aws_service")), MISSING_SERVICE).alias("service_name"),
         _number(_cell(F.col("aws_amount"))).alias("cost_amount"), *keep)
 
@@ -301,12 +317,8 @@ def normalize_generic(landed: DataFrame, records: DataFrame, layouts: DataFrame
     Exports with aliased headers are long tables too; their dates may put the month first.
     """
     rows = _layout_records(landed, records, "LONG", layouts)
-    text = F.trim(_cell(F.col("date_pos")))
-    strict_day = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd", None)
-    date = F.when(F.col("aliased"), parse_date_text(text, ALIASED_DATES)).otherwise(
-        parse_date_text(text, (strict_day, DAY_FIRST, ISO_MONTH, MONTH_YEAR)))
     return rows.select(
-        "path", "record_no", date.alias("usage_date"),
+        "path", "record_no", record_date("LONG").alias("usage_date"),
         _service(_cell(F.col("service_pos")), UNKNOWN_SERVICE).alias("service_name"),
         plain_number(_cell(F.col("total_pos"))).alias("cost_amount"), *keep)
 
@@ -319,7 +331,7 @@ def wide_to_long(landed: DataFrame, records: DataFrame, layouts: DataFrame | Non
     the date is a service named by its trimmed header.
     """
     rows = _layout_records(landed, records, "WIDE", layouts)
-    dated = rows.withColumn("usage_date", parse_date_text(_cell(F.col("date_pos")), (ISO_DAY, DAY_FIRST))).where(
+    dated = rows.withColumn("usage_date", record_date("WIDE")).where(
         F.col("usage_date").isNotNull())
     cells = dated.select("path", "record_no", "usage_date", "date_pos", "total_pos", *keep,
                          F.posexplode("cells").alias("i", "cell"))
