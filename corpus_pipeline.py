@@ -44,7 +44,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place the tokens of all that is left in training sequences."""
-    return packing.packed_sequences(docs, jobs.tokenizer_path("byte_bpe_50k.tiktoken"))
+    return packing.packed_sequences(docs, jobs.tokenizer_path("byte_bpe_50k.tiktoken"), special_ids=jobs.SPECIAL_IDS)
 
 
 STAGES = [

@@ -10,6 +10,9 @@ from costlens.llm import lines, packing, passages, pieces, quality, simhash, top
 from costlens.session import read_table
 
 
+SPECIAL_IDS = {"<|endoftext|>": 50256}  # of the byte-level vocabulary
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -30,7 +33,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens go in sequences of at most 2,048."""
-    return packing.packed_sequences(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+    return packing.packed_sequences(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), special_ids=SPECIAL_IDS)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,14 +51,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     all get the same text. Columns named ``n_lines`` or ``n_removed`` are
     replaced; others pass through.
     """
-    repeated = repeated_lines(docs.where("doc_id IS NOT NULL AND text IS NOT NULL")).select(
-        F.col("doc_id").alias("_id"), F.col("text_crc").alias("_crc"), F.col("lines").alias("_repeated"))
-    joined = docs.join(repeated, (F.col("doc_id") == F.col("_id")) & (F.crc32("text") == F.col("_crc")), "left")
+    repeated = repeated_lines(docs.where("doc_id IS NOT NULL AND text IS NOT NULL"))
+    # The document travels as one value, so none of its columns can clash with those of the join.
+    rows = docs.select("doc_id", F.crc32("text").alias("text_crc"), "text", F.struct("*").alias("row"))
+    joined = rows.join(repeated.withColumnRenamed("lines", "repeated"), ["doc_id", "text_crc"], "left")
     lines = F.split("text", "\n", -1)
     # Marks for the lines to cut are looked up by place, so a text of very many lines takes no longer for each.
-    marks = F.map_from_arrays("_repeated", F.transform("_repeated", lambda _: F.lit(True)))
+    marks = F.map_from_arrays("repeated", F.transform("repeated", lambda _: F.lit(True)))
     kept = F.filter(F.transform(lines, lambda x, i: F.when(F.element_at(marks, i).isNull(), x)), lambda x: x.isNotNull())
-    return joined.withColumns({
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("_repeated"), F.lit(0)),
-        "text": F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-    }).drop("_id", "_crc", "_repeated")
+    changed = {"text": F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+               "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("repeated"), F.lit(0))}
+    return joined.select(*[changed[c].alias(c) if c in changed else F.col("row").getField(c).alias(c) for c in docs.columns],
+                         *[value.alias(c) for c, value in changed.items() if c not in docs.columns])

@@ -108,7 +108,8 @@ def dataset_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, group: str
     leaves = docs.select(F.col(order).alias("key"), tree.alias("tree"), row_digest(*map(F.col, fields)).alias("node"),
                          row_digest(*claimed).alias("claimed"))
     leaves = with_position(leaves, [F.col("tree").asc(), F.col("key").asc(), F.col("node").asc()], "at", group="tree")
-    sizes = stored(leaves.groupBy("tree").agg(F.max("at").alias("size")), "merkle-groups")
+    # Counted over the documents, where groups are combined before the shuffle.
+    sizes = stored(docs.groupBy(tree.alias("tree")).agg(F.count("*").alias("size")), "merkle-groups")
     largest, groups = sizes.agg(F.max("size"), F.count("*")).first()
     leaves = leaves.join(sizes, "tree").withColumn("at", F.col("at") - 1)
     proved, subroots = _trees(leaves, largest or 0)

@@ -10,9 +10,10 @@ and the new gap is tried. The same mix is then used as often as counts allow.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,19 +124,24 @@ class Places:
         return self.sequence[run] + key - self.keys[run], self.offset[run]
 
 
-def bpe_encoder(rank_file: str):
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """The tokens of a byte-level BPE with their ranks, which are their ids."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def bpe_encoder(ranks: dict[bytes, int], special_ids: Mapping[str, int] | None = None):
     """A function from a block of texts to all their token ids and each text's ``bounds`` in them.
 
-    ``rank_file`` lists the tokens of a byte-level BPE with their ranks, which
-    are their ids. Such a BPE never joins a word with the space-led word that
+    ``special_ids`` gives strings that are one token wherever they stand. A
+    byte-level BPE never joins a word with the space-led word that
     follows. So the different words of a block are encoded once, in one go, and
     their ids put together by place.
     """
     import tiktoken
 
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    specials = dict(special_ids or {})
+    encoding = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
     token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
     token_bytes[list(ranks.values())] = list(map(len, ranks))
 
@@ -169,20 +175,36 @@ def bpe_encoder(rank_file: str):
         sums = np.concatenate(([0], np.cumsum(counts)))
         return ids[range_places(at[which], counts)], sums[np.searchsorted(starts, bounds)]
 
-    return encode
-
-
-def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+    def encode_with_specials(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = encode(block)
+        raw = block.data.tobytes()
+        found = {int(np.searchsorted(block.bounds, m.start(), side="right")) - 1 for m in special.finditer(raw)}
+        if not found:
+            return ids, ends
+        # The few texts that hold such a string are encoded again, on their own.
+        own = [ids[a:b] for a, b in zip(ends, ends[1:])]
+        for i in found:
+            text = raw[block.bounds[i]:block.bounds[i + 1]].decode()
+            own[i] = np.array(encoding.encode(text, allowed_special="all"), dtype="<u4")
+        return np.concatenate(own), np.concatenate(([0], np.cumsum([len(x) for x in own])))
+
+    special = re.compile(b"|".join(re.escape(s.encode()) for s in specials))
+    return encode_with_specials if specials else encode
+
+
+def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 0,
+                 special_ids: Mapping[str, int] | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): every document's ids and a closing ``end_id``, cut if longer than ``length``.
 
     Only the first piece of a cut document is shorter than ``length``. A null
     text is empty and has the closing id only.
     """
+    ranks = read_ranks(rank_file)  # on the driver, so executors need no copy of the file
     piece_type = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
 
     @F.arrow_udf("array<struct<start: long, length: long, ids_crc32: long>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = bpe_encoder(rank_file), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = bpe_encoder(ranks, special_ids), np.array([end_id], dtype="<u4").tobytes()
         for texts in batches:
             out = []
             for block in text_blocks(texts):
@@ -198,13 +220,14 @@ def token_pieces(docs: DataFrame, rank_file: str, length: int = 2048, end_id: in
     return cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*")
 
 
-def packed_sequences(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def packed_sequences(docs: DataFrame, rank_file: str, length: int = 2048, end_id: int = 0,
+                     special_ids: Mapping[str, int] | None = None) -> DataFrame:
     """Pieces of all ``docs`` with the sequence_id they go to and their offset there, gapless from 0.
 
     Repeated rows are packed as often as they come, rows without a doc_id too.
     An empty table gives an empty one.
     """
-    pieces = stored(token_pieces(docs, rank_file, length, end_id), "pieces")
+    pieces = stored(token_pieces(docs, rank_file, length, end_id, special_ids), "pieces")
     # Equal lengths are numbered in shares, since one length may hold a large part of all pieces.
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shares)))

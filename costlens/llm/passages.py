@@ -157,9 +157,9 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                 out.append((b"".join(kept) + block.data[at:end].tobytes()).decode())
         return pa.array(out, pa.string())
 
-    spans = passages.groupBy(F.col("doc_id").alias("_id"), F.col("text_crc").alias("_crc")).agg(
-        F.collect_list(F.struct("start_word", "n_words")).alias("_spans"))
-    joined = docs.join(spans, (F.col("doc_id") == F.col("_id")) & (F.crc32("text") == F.col("_crc")), "left")
-    changed = cut(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(changed)).drop(
-        "_id", "_crc", "_spans")
+    spans = passages.groupBy("doc_id", "text_crc").agg(F.collect_list(F.struct("start_word", "n_words")).alias("spans"))
+    # The document travels as one value, so none of its columns can clash with those of the join.
+    rows = docs.select("doc_id", F.crc32("text").alias("text_crc"), "text", F.struct("*").alias("row"))
+    joined = rows.join(spans, ["doc_id", "text_crc"], "left")
+    changed = F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut(F.when(F.col("spans").isNotNull(), F.col("text")), F.col("spans")))
+    return joined.select(*[changed.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from costlens.llm.components import component_roots
 from costlens.llm.storage import stored
@@ -188,6 +188,26 @@ def near_links(prints: DataFrame, max_bits: int = 2, split_rows: int = 50_000) -
             .mapInArrow(_joined_subtrees(max_bits), "a long, b long").distinct())
 
 
+def near_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """(doc_id, text_crc, simhash, root, component_id) for every row of ``docs``; all texts of a group have the same ``root``."""
+    signatures = stored(simhashes(docs.select("doc_id", "text"), shingle_words).select("doc_id", text_crc(), "simhash"), "simhash")
+    prints = signatures.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
+    roots = stored(component_roots(near_links(prints.select("simhash"), max_bits))
+                   .select(F.col("node").alias("simhash"), "root"), "roots")
+    linked = prints.join(roots, "simhash")
+    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    found = roots.join(lowest, "root").select("simhash", "root", "component_id")
+    named = prints.join(found, "simhash", "left").select("simhash", F.coalesce("root", "simhash").alias("root"), F.when(
+        F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"))
+    # Stored, so that a fingerprint which very many texts have can be split in the join.
+    return signatures.join(stored(named, "groups"), "simhash").select("doc_id", "text_crc", "simhash", "root", "component_id")
+
+
+def text_crc() -> Column:
+    """Tells apart texts that share a doc_id."""
+    return F.coalesce(F.crc32("text"), F.lit(-1).cast("long")).alias("text_crc")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, simhash, component_id) for every row of ``docs`` (columns doc_id and text).
 
@@ -197,25 +217,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     part; a component of such rows only has no component_id. Repeated rows are
     returned as often as they come. An empty table gives an empty one.
     """
-    signatures = stored(simhashes(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"), "simhash")
-    prints = signatures.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
-    roots = stored(component_roots(near_links(prints.select("simhash"), max_bits))
-                   .select(F.col("node").alias("simhash"), "root"), "roots")
-    linked = prints.join(roots, "simhash")
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = roots.join(lowest, "root").select("simhash", "component_id", F.lit(True).alias("linked"))
-    named = prints.join(found, "simhash", "left").select(
-        "simhash", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"))
-    return signatures.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return near_groups(docs, shingle_words, max_bits).select("doc_id", "simhash", "component_id")
 
 
 def first_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
 
-    A document without a doc_id has no place in that order and stays. Where
-    the same row comes repeatedly, one stays.
+    A document without a doc_id has no place in that order and stays. Different
+    texts that share a doc_id are different documents: each stays unless it has a
+    near copy that does. Where the same doc_id comes with the same text
+    repeatedly, one row stays. Columns pass through, whatever their names.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    groups = near_groups(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    later = groups.where("doc_id <> component_id").select("doc_id", "text_crc")
+    # Near copies under the smallest doc_id of their group: all but one text go.
+    clashing = groups.where("doc_id = component_id").groupBy("root", "doc_id").agg(
+        F.min("text_crc").alias("first"), F.max("text_crc").alias("last")).where("first < last")
+    same_id = groups.join(clashing, ["root", "doc_id"]).where("text_crc > first").select("doc_id", "text_crc")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_crc())
+    kept = rows.where("doc_id IS NOT NULL").join(later.union(same_id).distinct(), ["doc_id", "text_crc"], "left_anti")
+    return kept.dropDuplicates(["doc_id", "text_crc"]).select("row.*").unionByName(docs.where("doc_id IS NULL"))

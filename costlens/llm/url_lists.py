@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from costlens.llm.storage import stored
+
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """(domain, intervals): when each domain was on which list, from dated entries.
@@ -37,15 +39,19 @@ def filtered_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     page was fetched. A capture without a host or time is on no list. Every row
     comes back, repeated ones too; columns of the new names are replaced.
     """
-    captures = captures.withColumn("host", url_host(F.col("url")))
+    columns = captures.columns
+    # The capture travels as one value, so none of its columns can clash with those of the join.
+    captures = captures.select(F.struct("*").alias("capture"), url_host(F.col("url")).alias("host"), "fetched_at")
     labels = F.split("host", r"\.")
     # Each host is looked up once, however many captures it has: with all domains above it, in one row.
     hosts = captures.where("host IS NOT NULL").select("host").distinct().select("host", F.explode(F.transform(
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("domain"))
-    listed = hosts.join(list_intervals(entries), "domain").groupBy(F.col("host").alias("_host")).agg(
-        F.flatten(F.collect_list("intervals")).alias("_intervals"))
-    active = F.filter("_intervals", lambda i: (i["since"] <= F.col("fetched_at")) & (
+    listed = hosts.join(list_intervals(entries), "domain").groupBy("host").agg(
+        F.flatten(F.collect_list("intervals")).alias("intervals"))
+    active = F.filter("intervals", lambda i: (i["since"] <= F.col("fetched_at")) & (
         i["until"].isNull() | (F.col("fetched_at") < i["until"])))
     lists = F.coalesce(F.array_sort(F.array_distinct(F.transform(active, lambda i: i["list"]))), F.array().cast("array<string>"))
-    return (captures.join(listed, F.col("host") == F.col("_host"), "left").withColumn("lists", lists)
-            .withColumn("blocked", F.size("lists") > 0).drop("_host", "_intervals"))
+    # Stored, so that a host with very many captures can be split in the join.
+    found = captures.join(stored(listed, "listed-hosts"), "host", "left").withColumn("lists", lists)
+    passed = [F.col("capture").getField(c).alias(c) for c in columns if c not in ("host", "lists", "blocked")]
+    return found.select(*passed, "host", "lists", (F.size("lists") > 0).alias("blocked"))

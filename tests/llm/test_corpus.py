@@ -141,9 +141,8 @@ def test_packing_fills_sequences_and_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    rows = packing.packed_sequences(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), length=256).toPandas()
+    rows = packing.packed_sequences(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), length=256, special_ids={"<|endoftext|>": 50256}).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     assert rows["length"].sum() == sum(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, _ in texts)
     rows = rows.sort_values(["sequence_id", "offset"])
     ends = rows.groupby("sequence_id")["length"].cumsum()
@@ -172,8 +171,7 @@ def test_token_ids_equal_the_tokenizer_on_odd_strings():
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "1", "é", "!", "<|endoftext|>", "世", "\x1c", "\x85", "\xa0", "\0"]
     samples = ["".join(rnd.choices(parts, k=rnd.randrange(14))) for _ in range(3000)]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    encode, got = packing.bpe_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken")), []
+    encode, got = packing.bpe_encoder(packing.read_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")), {"<|endoftext|>": 50256}), []
     for block in text_blocks(pa.array(samples), 500):
         ids, bounds = encode(block)
         got += [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
@@ -268,3 +266,27 @@ def test_empty_tables_give_empty_results(spark):
                    packing.packed_sequences(none, ranks), quality.judged(none, []),
                    topk.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"))):
         assert result.count() == 0
+
+
+def test_different_texts_under_one_doc_id_all_stay(spark):
+    rnd = random.Random(11)
+    a, b, c, d = (prose(rnd, 80) for _ in range(4))
+    rows = [(1, a, "en"), (1, b, "en"), (2, a, "en"), (2, c, "en"), (3, d, "en"), (3, d, "en"), (4, None, "en"), (5, "", "en"), (None, a, "en")]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({"root": F.lit(1), "text_crc": F.lit(2), "row": F.lit(3)})
+    left = simhash.first_of_each(docs)
+    assert left.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in left.collect()) == Counter([(1, a), (1, b), (2, c), (3, d), (4, None), (None, a)])
+
+
+def test_columns_of_any_name_pass_through(spark):
+    block = prose(random.Random(12), 90).replace(" ", "\n")
+    extra = {c: F.lit(c) for c in ("text_crc", "repeated", "spans", "row", "host", "capture", "intervals", "_id")}
+    docs = spark.createDataFrame([(1, block, "en"), (2, block, "en")], DOCS).withColumns(extra)
+    for result in (lines.without_repeated_lines(docs), passages.without_passages(docs, passages.repeated_passages(docs))):
+        rows = {r["doc_id"]: r for r in result.collect()}
+        assert rows[1]["text"] == block and rows[2]["text"] == ""
+        assert all(rows[2][c] == c for c in extra)
+    entries = spark.sql("SELECT 'bad' list, 'a.org' domain, true listed, timestamp('2024-01-01') dated")
+    captures = docs.withColumns({"url": F.lit("http://a.org/"), "fetched_at": F.lit("2024-02-01").cast("timestamp")})
+    found = url_lists.filtered_captures(captures, entries).collect()
+    assert all(r["blocked"] and r["host"] == "a.org" and r["capture"] == "capture" and r["_id"] == "_id" for r in found) and len(found) == 2
