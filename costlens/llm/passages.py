@@ -2,11 +2,13 @@
 
 Only suffixes that start at a minimiser are kept: the word whose five-word
 hash is the smallest of a window. Equal passages of ``min_words`` words hold
-the same minimiser at the same place, with ``compared`` words of the passage
-from there on. Sorting the suffixes by those words puts equal ones next to each
-other, and only the passages around suffixes that several documents have are
-looked at further. Each of them has a hash of all its words, so its first
-document is found whatever else its neighbours share.
+the same minimiser at the same place. Sorted by their words, suffixes that
+begin alike stand next to each other, and comparing neighbours tells how many
+words a suffix shares at most with any other document. From there a match
+grows: to the right as far as a neighbour agrees, and to the left word by word,
+for as long as an earlier document has all words of the passage that starts
+there. Those words are compared by a hash, so a passage's first document is
+found whatever else its neighbours share.
 """
 
 from __future__ import annotations
@@ -20,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from costlens.llm.storage import stored
-from costlens.llm.textblock import span_hashes, text_blocks, window_hashes
+from costlens.llm.textblock import range_places, text_blocks, window_hashes
 
 GRAM = 5
-SUFFIXES = "key long, doc_id long, text_crc long, start int, passages array<int>"
+SUFFIXES = "words binary, doc_id long, text_crc long, start int, before int, passages array<int>"
 
 
 @dataclass(frozen=True)
@@ -31,22 +33,26 @@ class Passages:
     """What counts as a repeated passage.
 
     ``window`` is the number of five-word runs that a minimiser is chosen from:
-    a wide one keeps fewer suffixes, which are compared over fewer words first.
+    a wide one keeps fewer suffixes, with fewer words that all must share.
     """
 
     min_words: int = 50
-    window: int = 16
+    window: int = 25
 
     @property
-    def compared(self) -> int:
+    def least_shared(self) -> int:
+        """How many words from its minimiser on a passage has at least."""
         return self.min_words - self.window + 1
 
 
 def sparse_suffixes(rule: Passages):
     """Turn texts into their suffixes at minimisers.
 
-    ``passages`` has a hash of each passage of ``min_words`` words that the
-    minimiser was chosen for. They start at consecutive words, from ``start`` on.
+    ``words`` has a byte of each word's hash for the suffix's first ``min_words``
+    words: equal words have equal bytes, so alike suffixes sort together. The
+    passages that the minimiser was chosen for start at consecutive words, from
+    ``start`` on, which is ``before`` words ahead of it; ``passages`` has a hash
+    of each.
     """
     def suffixes(ids: np.ndarray, block) -> pa.RecordBatch:
         starts, ends, owned = block.words()
@@ -62,13 +68,18 @@ def sparse_suffixes(rule: Passages):
         chosen, start, owner = lowest[first], whole[first], owner[whole[first]]
         data, bounds = block.data, block.bounds
         crc = np.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], dtype=np.int64)
-        # Half of each hash is enough: passages are only told apart where the suffixes' keys are equal.
+        # Words behind the text's end may follow: they can make a shared beginning longer, never shorter.
+        codes = np.append((words >> np.uint64(56)).astype(np.uint8), np.zeros(rule.min_words, dtype=np.uint8))
+        codes = np.lib.stride_tricks.sliding_window_view(codes, rule.min_words)[chosen]
+        places = np.arange(len(chosen) + 1, dtype=np.int32) * rule.min_words
+        # Half of each hash is enough: passages are only told apart where the suffixes begin alike.
         short = (hashes[whole] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         return pa.RecordBatch.from_arrays([
-            pa.array(span_hashes(words, chosen, chosen + rule.compared).view(np.int64)), pa.array(ids[owner]),
-            pa.array(crc[owner]), pa.array((start - owned[owner]).astype(np.int32)),
+            pa.Array.from_buffers(pa.binary(), len(chosen), [None, pa.py_buffer(places), pa.py_buffer(codes.tobytes())]),
+            pa.array(ids[owner]), pa.array(crc[owner]), pa.array((start - owned[owner]).astype(np.int32)),
+            pa.array((chosen - start).astype(np.int32)),
             pa.ListArray.from_arrays(pa.array(np.append(first, len(whole)).astype(np.int32)), pa.array(short))],
-            ["key", "doc_id", "text_crc", "start", "passages"])
+            ["words", "doc_id", "text_crc", "start", "before", "passages"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,28 +91,40 @@ def sparse_suffixes(rule: Passages):
     return run
 
 
-def shared_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out suffixes of a sorted partition that only one document has.
+def most_shared(codes: np.ndarray, document: np.ndarray) -> np.ndarray:
+    """How many words each of some sorted suffixes shares at most with another document's.
 
-    The first and the last run of equal keys may go on in another partition, so
-    they are always kept.
+    The suffixes that begin most alike are neighbours. Rows of one document in
+    a row look beyond each other; those at either end may have any neighbour,
+    so they count as sharing everything.
     """
-    shared, held = None, []  # a key to keep all suffixes of; the run at hand, while it has one document
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([*held, batch]).combine_chunks()
-        key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-        shared = key[0] if shared is None else shared
-        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
-        last = np.append(first[1:], len(key)) - 1
-        several = (doc[first] != doc[last]) | (key[first] == shared)
-        if several[-1]:
-            shared, held = key[-1], []
-        else:
-            held = rows.slice(first[-1]).to_batches()
-        yield from rows.filter(pa.array(np.repeat(several, last - first + 1))).to_batches()
-    yield from held
+    size = codes.shape[1]
+    equal = codes[1:] == codes[:-1]
+    shared = np.concatenate(([size], np.where(equal.all(axis=1), size, equal.argmin(axis=1)), [size]))
+    first = np.flatnonzero(np.concatenate(([True], document[1:] != document[:-1])))
+    after = np.append(first[1:], len(codes))
+    return np.repeat(np.maximum(shared[first], shared[after]), after - first)
+
+
+def grown_matches(rule: Passages):
+    """Leave of sorted suffixes those that begin like a neighbour, with the passages that end within the shared words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            words, lists = batch["words"], batch["passages"]
+            begin = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset]
+            codes = np.frombuffer(words.buffers()[2], dtype=np.uint8)[begin : begin + len(words) * rule.min_words]
+            shared = most_shared(codes.reshape(-1, rule.min_words), batch["doc_id"].to_numpy())
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            # The first passage reaches min_words - before words into the suffix, each later one a word further.
+            within = np.clip(shared - rule.min_words + batch["before"].to_numpy() + 1, 0, np.diff(bounds))
+            passages = lists.values.take(pa.array(range_places(bounds[:-1], within)))
+            offsets = pa.array(np.concatenate(([0], np.cumsum(within))).astype(np.int32))
+            grown = batch.set_column(batch.schema.get_field_index("passages"), "passages", pa.ListArray.from_arrays(offsets, passages))
+            yield grown.filter(pa.array(within > 0))
+
+    return run
 
 
 def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame:
@@ -118,10 +141,11 @@ def repeated_passages(docs: DataFrame, rule: Passages = Passages()) -> DataFrame
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     suffixes = texts.mapInArrow(sparse_suffixes(rule), SUFFIXES)
-    order = ("key", "doc_id", "text_crc", "start")
+    order = ("words", "doc_id", "text_crc", "start")
     # Ranges include the document, so a passage found everywhere is spread over many tasks.
     shared = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .mapInArrow(shared_suffixes, SUFFIXES), "passages")
+                    .mapInArrow(grown_matches(rule), SUFFIXES)
+                    .withColumn("key", F.xxhash64(F.substring("words", 1, rule.least_shared))).drop("words", "before"), "passages")
     places = shared.select("key", "doc_id", "text_crc", "start", F.posexplode("passages").alias("nth", "passage")).select(
         "key", "passage", "doc_id", "text_crc", (F.col("start") + F.col("nth")).alias("start"))
     # Stored, so that both sides of the join are dealt out for it alone and a passage found everywhere can be split.

@@ -110,6 +110,17 @@ def test_passages_are_found_whatever_else_their_neighbours_share(spark):
     assert {(r["doc_id"], r["start_word"] + n) for r in found for n in range(r["n_words"])} == covered
 
 
+def test_neighbours_tell_how_much_suffixes_share_at_most():
+    rnd = np.random.default_rng(13)
+    rows = sorted((tuple(rnd.integers(0, 3, 8).tolist()), int(rnd.integers(0, 40))) for _ in range(400))
+    codes, document = np.array([r[0] for r in rows], dtype=np.uint8), np.array([r[1] for r in rows])
+    found = passages.most_shared(codes, document)
+    for i, (own, doc) in enumerate(rows):
+        shared = max(next((n for n in range(8) if own[n] != other[n]), 8) for other, d in rows if d != doc)
+        alone = 0 < i < len(rows) - 1 and document[i - 1] != doc != document[i + 1]
+        assert found[i] == shared if alone else found[i] >= shared
+
+
 def test_passages_name_the_document_that_keeps_them(spark):
     w = prose(random.Random(9), 300).split()
     rows = [(1, " ".join(w[:60]), "en"), (2, " ".join(w[60:130]), "en"), (3, " ".join(w[:130]), "en"),
