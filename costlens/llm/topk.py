@@ -8,16 +8,17 @@ rows are picked from the most significant bit of the sum downwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from costlens.llm.storage import stored
+from costlens.session import fresh_dir
 
-BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 1 << 11
+HELD_VALUES = 1 << 22  # numbers in an index block and in a group of queries: 65,536 vectors of 64 components
 
 
 def bitmap(flags: np.ndarray) -> np.ndarray:
@@ -99,15 +100,60 @@ class BitSlicedIndex:
 
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, values): each component as floor(scale * x) of its double.
+    """(vec_id, values, size): each component as floor(scale * x) of its double, and how many there are.
 
     Vectors that are null or empty or hold a null, infinite or undefined
-    component, and rows without a vec_id, are left out. Of a repeated vec_id the smallest vector counts.
+    component, and rows without a vec_id, are left out. So are vectors with a
+    component so large that a product with another such vector might not fit a
+    long: in 64 dimensions, from about 1.5 million on. Of a repeated vec_id the
+    smallest vector counts.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL AND size(embedding) > 0").where(finite)
+    limit = F.sqrt(F.lit(2.0**62) / F.size("embedding")) / scale
+    fits = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < limit))
+    usable = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL AND size(embedding) > 0").where(fits)
     return usable.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias(
-        "values")).groupBy("vec_id").agg(F.min("values").alias("values"))
+        "values")).groupBy("vec_id").agg(F.min("values").alias("values")).withColumn("size", F.size("values"))
+
+
+def by_size(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids, ascending, and values of the vectors of each length."""
+    rows, found = rows.sort_by("vec_id").combine_chunks(), {}
+    sizes = rows["size"].to_numpy()
+    for size in np.unique(sizes).tolist():
+        some = rows.filter(pa.array(sizes == size))
+        values = np.concatenate([chunk.flatten().to_numpy() for chunk in some["values"].chunks])
+        found[size] = some["vec_id"].to_numpy(), values.reshape(-1, size)
+    return found
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a partition in tables of about HELD_VALUES numbers."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch["values"].flatten())
+        if count >= HELD_VALUES:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def searched(queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
+    """Turn vectors into the ``k`` best of each block for each query; a block is indexed once for all of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            for size, (ids, values) in by_size(block).items():
+                if size not in queries:
+                    continue
+                index, found = BitSlicedIndex(values), []
+                for query_id, query in zip(*queries[size]):
+                    own = int(np.searchsorted(ids, query_id))
+                    best = index.best(query, k, own if own < len(ids) and ids[own] == query_id else -1)
+                    found.append((np.full(len(best), query_id), ids[best], values[best] @ query))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    return run
 
 
 def nearest(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 256) -> DataFrame:
@@ -115,36 +161,19 @@ def nearest(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 256) -
 
     Ties go to the smaller vec_id; fewer than ``k`` rows come back only if
     there are no more vectors. A query is compared with vectors of its own
-    length, and not with itself. Vectors are spread over blocks, queries go to
-    every block, and only each block's best rows are shuffled on.
+    length, and not with itself. Vectors are dealt out once and stay where they
+    are: queries go to them in groups of about HELD_VALUES numbers, and only
+    each block's best rows are shuffled.
     """
-    rows = stored(quantised(vectors, scale).withColumn("size", F.size("values")), "vectors")
-    is_query = F.col("vec_id") % every == 0
-    total, asked = rows.agg(F.count("*"), F.count_if(is_query)).first()
-    blocks, groups = max(1, ceil(total / BLOCK_ROWS)), max(1, ceil(asked / QUERY_ROWS))
-
-    def dealt(seed: int, parts: int):
-        return F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(parts)).cast("int")
-
-    def every_one(parts: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    indexed = rows.withColumn("block", dealt(0, blocks)).withColumn("queries", every_one(groups))
-    queries = rows.where(is_query).withColumn("queries", dealt(1, groups)).withColumn("block", every_one(blocks))
-
-    def search(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(some) and len(asked):
-            some = some.sort_values("vec_id")
-            ids, values = some["vec_id"].to_numpy(), np.stack(some["values"].to_list())
-            index = BitSlicedIndex(values)
-            for query_id, query in zip(asked["vec_id"], asked["values"]):
-                own = int(np.searchsorted(ids, query_id))
-                best = index.best(query, k, own if own < len(ids) and ids[own] == query_id else -1)
-                found += [(query_id, vec_id, score) for vec_id, score in zip(ids[best], values[best] @ query)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-
-    keys = ["size", "block", "queries"]
-    best = indexed.groupBy(keys).cogroup(queries.groupBy(keys)).applyInPandas(search, "query_id long, vec_id long, score long")
+    spark = vectors.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored(quantised(vectors, scale).repartition(parts, "vec_id"), "vectors")
+    queries = rows.where(F.col("vec_id") % every == 0)
+    groups = max(1, ceil((queries.agg(F.sum("size")).first()[0] or 0) / HELD_VALUES))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    path = fresh_dir(spark, "nearest")
+    for group in range(groups):
+        asked = by_size(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).toArrow())
+        best = rows.mapInArrow(searched(asked, k), "query_id long, vec_id long, score long").withColumn("rank", rank)
+        best.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)

@@ -236,15 +236,18 @@ def test_learned_rules_find_the_threshold():
     assert (found == low).mean() > 0.97
 
 
-def test_nearest_vectors_equal_a_full_comparison(spark):
+@pytest.mark.parametrize("held", [topk.HELD_VALUES, 12])
+def test_nearest_vectors_equal_a_full_comparison(spark, monkeypatch, held):
+    monkeypatch.setattr(topk, "HELD_VALUES", held)  # the small one makes several groups of queries
     rnd = np.random.default_rng(5)
     values = rnd.integers(-3, 4, (300, 6)) / 256
     rows = [(i, v.tolist()) for i, v in enumerate(values)]
-    odd = [(500, None), (501, [None] * 6), (502, [float("nan")] * 6), (None, [1.0] * 6), (0, rows[0][1])]
+    odd = [(500, None), (501, [None] * 6), (502, [float("nan")] * 6), (None, [1.0] * 6), (0, rows[0][1]),
+           (550, [1e20] * 6), (600, [1.0] * 2), (601, [2.0] * 2)]
     got = topk.nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")).collect()
     scores = np.floor(256 * values).astype(int) @ np.floor(256 * values).astype(int).T
     want = {(q, rank, i, scores[q][i]) for q in range(0, 300, 50) for rank, i in enumerate(
-        sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q][i], i))[:5], 1)}
+        sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q][i], i))[:5], 1)} | {(600, 1, 601, 2 * 256 * 512)}
     assert {tuple(r) for r in got} == want
 
 
