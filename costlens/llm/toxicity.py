@@ -92,8 +92,10 @@ def with_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
 
 
 def abusive_stems(labelled: DataFrame, proof: float = 25.0, most: int = 2000) -> list[str]:
-    """Word beginnings that toxic texts have far more often than others, surest first.
+    """Word beginnings that far more toxic texts than others have, once or repeatedly, surest first.
 
+    Insults are repeated: where they resemble harmless words, which any text
+    may have once, only texts that have them at least twice tell them apart.
     ``proof`` is the least log-likelihood ratio (Dunning, 1993) of a beginning;
     at 25, chance brings in about one among a million of them.
     """
@@ -101,16 +103,21 @@ def abusive_stems(labelled: DataFrame, proof: float = 25.0, most: int = 2000) ->
         found = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                words = {w.strip(EDGES) for w in (text or "").lower().split()}
-                found[toxic].update({s for w in words for s in word_stems(w) if s})
-        stems = list(found[1])  # what no toxic text has is no sign of one
-        yield pa.RecordBatch.from_arrays([pa.array(stems, pa.string()), pa.array([found[1][s] for s in stems], pa.int64()),
-                                          pa.array([found[0][s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
+                times = Counter()
+                for word, n in Counter(w.strip(EDGES) for w in (text or "").lower().split()).items():
+                    for stem in word_stems(word) if word else ():
+                        times[stem] += n
+                found[toxic].update((stem, often) for stem, n in times.items() for often in (False, True)[: n])
+        seen = list(found[1])  # what no toxic text has is no sign of one
+        yield pa.RecordBatch.from_arrays([
+            pa.array([stem for stem, _ in seen], pa.string()), pa.array([often for _, often in seen], pa.bool_()),
+            pa.array([found[1][s] for s in seen], pa.int64()), pa.array([found[0][s] for s in seen], pa.int64())],
+            ["stem", "often", "toxic", "clean"])
 
     n = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     # One task for each few thousand texts tallies before anything is shuffled.
-    counts = (labelled.select("text", "toxic").coalesce(4).mapInArrow(tallied, "stem string, toxic long, clean long")
-              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = (labelled.select("text", "toxic").coalesce(4).mapInArrow(tallied, "stem string, often boolean, toxic long, clean long")
+              .groupBy("stem", "often").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     texts = n.get(0, 0) + n.get(1, 0)
     share = (F.col("toxic") + F.col("clean")) / F.lit(texts)
 
@@ -120,7 +127,8 @@ def abusive_stems(labelled: DataFrame, proof: float = 25.0, most: int = 2000) ->
     ratio = 2 * sum((part(F.col(c), share * n.get(v, 0)) + part(n.get(v, 0) - F.col(c), (1 - share) * n.get(v, 0))
                      for c, v in (("toxic", 1), ("clean", 0))), F.lit(0.0))
     sure = counts.where(F.col("toxic") * n.get(0, 0) > 20 * F.col("clean") * n.get(1, 0)).withColumn("ratio", ratio)
-    return [r["stem"] for r in sure.where(F.col("ratio") >= proof).orderBy(F.desc("ratio"), "stem").limit(most).collect()]
+    surest = sure.where(F.col("ratio") >= proof).groupBy("stem").agg(F.max("ratio").alias("ratio"))
+    return [r["stem"] for r in surest.orderBy(F.desc("ratio"), "stem").limit(most).collect()]
 
 
 @dataclass(frozen=True)
@@ -159,20 +167,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
 
     At most ``max_labelled`` of them are used, picked by a hash of the doc_id,
     so that training takes as long on any corpus. A quarter of them calibrates
-    the trees' scores and is not used to grow them. Labels that are null,
+    the trees' scores, so neither the lexicon nor the trees learn from it. Labels that are null,
     repeat a doc_id with another value's or have no document are passed over.
     """
-    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("toxic").cast("int").alias("toxic"), F.max("toxic").cast("int").alias("highest")).where("toxic = highest").drop("highest")
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     # The sample's size is bound by max_labelled, so it may go to every executor.
-    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic"), "labelled")
+    held = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic", held.alias("held")), "labelled")
     count = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     prior = count.get(1, 0) / max(1, sum(count.values()))
-    lexicon = frozenset([*INSULTS, *(abusive_stems(labelled) if len(count) > 1 else ())])
+    lexicon = frozenset([*INSULTS, *(abusive_stems(labelled.where("NOT held")) if len(count) > 1 else ())])
     if len(count) < 2 or min(count.values()) < 4:
         return ToxicityModel(lexicon, None, None, prior)
-    rows = with_features(labelled, lexicon).select("features", F.col("toxic").cast("double").alias("label"),
-                                                   (F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) == 0).alias("held"))
+    rows = with_features(labelled, lexicon).select("features", F.col("toxic").cast("double").alias("label"), "held")
     rows = stored(rows, "features")
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(
         rows.where("NOT held").withColumn("vector", array_to_vector("features")))

@@ -209,6 +209,19 @@ def test_toxicity_on_held_out_labels_and_without_any(spark):
     assert toxicity.fit_toxicity(table, labels.limit(0)).score(table).where("predicted = 0").count() == 402
 
 
+def test_toxicity_features_equal_a_count_by_hand(spark):
+    rows = [(1, "You IDIOT! sc.um friend", "en"), (2, "a fine day", "en"), (3, None, "en")]  # made-up insults
+    got = {r["doc_id"]: r["features"] for r in toxicity.with_features(spark.createDataFrame(rows, DOCS), frozenset(["idiot", "scum"])).collect()}
+    assert got[1] == pytest.approx([np.log(3), 500, 2, 500, 6 / 23, 1 / 23, 1 / 4])
+    assert got[2] == got[3] == [0] * 7
+
+
+def test_words_that_only_toxic_texts_repeat_are_learned(spark):
+    # Made-up word: every other clean text has a form of it once, toxic texts have two.
+    rows = [("so blorpa and blorpe it is", 1)] * 40 + [("so blorpi it is", 0)] * 200 + [("so it is", 0)] * 200
+    assert "blorp*" in toxicity.abusive_stems(spark.createDataFrame(rows, "text string, toxic int"))
+
+
 def test_text_statistics_equal_a_plain_count(docs, texts):
     def counted(text):
         w, seen, repeated = words(text), set(), 0
