@@ -100,7 +100,7 @@ def _import_files(spark: SparkSession, prints: DataFrame, read_records: Callable
         F.coalesce("account_scope", "file_name").alias("account_scope"), "account_name",
         "service_name", service_category(F.col("service_name")).alias("service_category"),
         F.col("cost_amount").cast(MONEY).alias("cost_amount"), F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"),
-        "region", "tags", "quantity", "file_id")
+        "region", "tags", "quantity", F.lit(None).alias("moved_import"), "file_id")
     # The batch's cost rows are frozen once: the store is written from them and
     # the row counts come from them, so the store itself is never re-read.
     costs = checkpointed(costs)

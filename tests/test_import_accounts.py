@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costlens import jobs
 from costlens.plans.migrate import migrate_legacy_costs
@@ -134,3 +135,29 @@ def test_every_import_of_the_old_table_is_accounted_for(spark, folder):
                                                    s["stored"] - s["moved"] - s["left"]) for i, s in want.items())
         assert store.read_costs(spark, target).count() == sum(s["cost_rows"] for s in want.values())
         assert spark.read.parquet(quarantine).count() == sum(s["rows"] for i, s in want.items() if i not in known)
+
+
+def test_moved_imports_share_their_folders_and_the_latest_move_counts(spark):
+    # Made-up old imports with one row in each of three months.
+    def old(ids, cost):
+        return spark.createDataFrame([(i * 10 + m, i, f"2024-0{m}-15", cost, cost) for i in ids for m in (1, 2, 3)],
+                                     "id long, file_id long, servi_o string, s3 string, custos_totais string")
+
+    def stored():
+        return {(r.import_id, r.filename, r.month): float(r.cost_amount) for r in store.read_costs(spark, target).collect()}
+
+    target, quarantine = fresh_dir(spark, "store"), fresh_dir(spark, "quarantine")
+    store.seed_manifest(spark.createDataFrame([(i, f"{i}.csv", 1, f"sum{i}", None, "AWS") for i in range(1, 21)], store.MANIFEST_SCHEMA), target)
+    # Rows moved before moves were logged lie under a file_id of their own.
+    earlier = {f.name: F.lit(None) for f in store.STORED_SCHEMA} | {
+        "usage_date": F.lit("2024-01-15"), "month": F.lit("2024-01"), "cost_amount": F.lit(7), "file_id": store.file_id(F.lit("moved"), F.lit("sum20"))}
+    store.write_costs(spark.range(1).select(*[c.alias(name) for name, c in earlier.items()]), target)
+    assert stored() == {(20, "20.csv", "2024-01"): 7}
+
+    migrate_legacy_costs(spark, old(range(1, 20), "1.5"), target, quarantine)
+    want = {(i, f"{i}.csv", f"2024-0{m}"): 1.5 for i in range(1, 20) for m in (1, 2, 3)} | {(20, "20.csv", "2024-01"): 7}
+    assert stored() == want
+    assert store.stored_costs(spark, target).select("month", "file_id").distinct().count() == 3 + 1
+
+    migrate_legacy_costs(spark, old([4, 5], "2.5"), target, quarantine)
+    assert stored() == want | {(i, f"{i}.csv", f"2024-0{m}"): 2.5 for i in (4, 5) for m in (1, 2, 3)}
