@@ -64,6 +64,21 @@ def test_a_file_too_large_for_a_row_imports_like_any_other(spark, tmp_path):
     assert sorted(landing_results(spark, streamed).collect()) == want
 
 
+def test_a_month_of_an_import_is_one_file_and_damage_to_it_is_noticed(spark, tmp_path):
+    import_files(spark, landed(spark, [("/l/a", "a.csv", "2025-07-01", None, AWS), ("/l/e", "e.csv", "2025-07-01", None, WIDE)]), str(tmp_path))
+    folders = list((tmp_path / "costs").glob("month=*/file_id=*"))
+    assert len(folders) == 2 and all(len(list(folder.iterdir())) == 1 for folder in folders)
+    assert len(_stored(spark, str(tmp_path))) == 5
+    # Deliberately corrupted for the test: one byte of the first page's data.
+    stored = next(folders[0].iterdir())
+    start = pq.ParquetFile(stored).metadata.row_group(0).column(0)
+    content = bytearray(stored.read_bytes())
+    content[start.data_page_offset + start.total_compressed_size - 1] ^= 1
+    stored.write_bytes(content)
+    with pytest.raises(Exception, match="(?i)checksum"):
+        store.stored_costs(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_imported_costs_equal_a_plain_reading(spark, folder):
     tables = data_dir(folder)
